@@ -29,15 +29,16 @@ from shoplens.operators.prepare import (current_orders, customers_once, dated_cu
 RATING = "decimal(4,2)"
 
 
-def customer_totals(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def customer_totals(customers: DataFrame, orders: DataFrame, current: bool = False) -> DataFrame:
     """Lifetime orders and spend of every customer that has a customers row and an order.
 
     Columns: customer_id, customer_name, email, orders_count, total_spent. The
-    latest version of each order counts once; status is ignored; orders naming an
+    latest version of each order counts once (``current=True`` when ``orders``
+    already holds one version per order); status is ignored; orders naming an
     unknown customer drop out.
     """
-    per_customer = (current_orders(orders, "customer_id", "total_amount")
-                    .groupBy("customer_id")
+    cur = orders if current else current_orders(orders, "customer_id", "total_amount")
+    per_customer = (cur.groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("orders_count"),
                          money_sum("total_amount").alias("total_spent")))
     people = customers_once(customers, "first_name", "last_name", "email")
@@ -125,12 +126,12 @@ def monthly_totals(dated: DataFrame, *keys: str) -> DataFrame:
 
 
 def category_lines(order_items: DataFrame, products: DataFrame, orders: DataFrame,
-                   category: str = "category") -> DataFrame:
-    """Unique order lines of known orders and products with the product's ``category``."""
+                   *product_columns: str) -> DataFrame:
+    """Unique order lines of known orders and products, with product columns (default category)."""
     known_orders = orders.select("order_id")
     return (lines_once(order_items, "order_id", "product_id", "quantity", "subtotal")
             .join(known_orders, "order_id", "left_semi")
-            .join(products.select("product_id", category), "product_id"))
+            .join(products.select("product_id", *(product_columns or ("category",))), "product_id"))
 
 
 def category_analysis(order_items: DataFrame, products: DataFrame,

@@ -13,7 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import analyses as A
+from shoplens.operators import customers as C
 from shoplens.operators import metrics as M
+from shoplens.operators import orders as O
+from shoplens.operators import products as P
+from shoplens.operators import timeseries as TS
 from shoplens.sources.tables import Tables
 
 # The natural reporting date of the shop export: the day after its last order day.
@@ -104,3 +108,173 @@ def leaderboard_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaderboard_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return M.leaderboard_reviewers(A.customer_reviews(t.customers, t.reviews))
+
+
+# --- monthly series -----------------------------------------------------------
+
+def monthly_sales_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.monthly_sales_all_time(_t(spark, tables_dir).orders)
+
+
+def monthly_sales_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.monthly_sales_by_status(_t(spark, tables_dir).orders, REPORT_DATE, 12)
+
+
+def monthly_sales_net(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.monthly_sales_net(_t(spark, tables_dir).orders, REPORT_DATE, 12)
+
+
+def running_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.running_monthly_revenue(TS.monthly_sales_all_time(_t(spark, tables_dir).orders))
+
+
+def month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.month_over_month_growth(TS.monthly_sales_all_time(_t(spark, tables_dir).orders))
+
+
+def rolling_three_month_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.rolling_three_month_revenue(TS.monthly_sales_all_time(_t(spark, tables_dir).orders))
+
+
+def category_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return TS.category_monthly_revenue(t.order_items, t.products, t.orders)
+
+
+def new_vs_returning_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.new_vs_returning_customers(_t(spark, tables_dir).orders)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return TS.cohort_retention(t.customers, t.orders)
+
+
+# --- customers ----------------------------------------------------------------
+
+def customer_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return C.customer_lifetime_summary(t.customers, t.orders, t.reviews)
+
+
+def revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return C.revenue_by_state(t.customers, t.orders)
+
+
+def customers_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return C.customers_without_orders(t.customers, t.orders)
+
+
+def orders_per_customer_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return C.orders_per_customer_distribution(t.customers, t.orders)
+
+
+def top_customers_net(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return C.top_customers_net(t.customers, t.orders)
+
+
+def customer_spend_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return C.customer_spend_deciles(t.customers, t.orders)
+
+
+def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return C.revenue_concentration(t.customers, t.orders)
+
+
+def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return C.rfm_segments(t.customers, t.orders, REPORT_DATE)
+
+
+def days_to_first_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return C.days_to_first_order(t.customers, t.orders)
+
+
+def customer_order_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.customer_order_intervals(_t(spark, tables_dir).orders)
+
+
+def email_duplicates_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.email_duplicates_normalized(_t(spark, tables_dir).customers)
+
+
+# --- products and reviews -----------------------------------------------------
+
+def product_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.product_rating_histogram(_t(spark, tables_dir).reviews)
+
+
+def repeat_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.repeat_reviews(_t(spark, tables_dir).reviews)
+
+
+def verified_purchase_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.verified_purchase_reviews(t.reviews, t.orders, t.order_items)
+
+
+def order_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.order_size_distribution(t.orders, t.order_items)
+
+
+def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.top_products_per_category(
+        A.product_performance_corrected(t.products, t.order_items, t.reviews), k=3)
+
+
+def supplier_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.supplier_revenue(t.products, t.order_items)
+
+
+def products_never_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.products_never_sold(t.products, t.order_items)
+
+
+def products_without_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.products_without_reviews(t.products, t.order_items, t.reviews)
+
+
+def price_band_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.price_band_revenue(t.products, t.order_items)
+
+
+def low_stock_best_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.low_stock_best_sellers(t.products, t.order_items, t.orders, REPORT_DATE, 90)
+
+
+def category_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.category_rating_summary(t.reviews, t.products)
+
+
+def category_analysis_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.category_analysis_normalized(t.order_items, t.products, t.orders)
+
+
+# --- order versions -----------------------------------------------------------
+
+def order_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return O.order_current_state(_t(spark, tables_dir).orders)
+
+
+def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return O.late_order_arrivals(_t(spark, tables_dir).orders, max_days=7)
+
+
+def status_normalization_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return O.status_normalization_report(_t(spark, tables_dir).orders)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import analyses as A
+from shoplens.operators import checks as K
 from shoplens.operators import customers as C
 from shoplens.operators import metrics as M
 from shoplens.operators import orders as O
@@ -278,3 +279,49 @@ def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_normalization_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.status_normalization_report(_t(spark, tables_dir).orders)
+
+
+# --- integrity checks ---------------------------------------------------------
+
+def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.check_primary_key(_t(spark, tables_dir).by_name())
+
+
+def check_unique_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.check_unique_email(_t(spark, tables_dir).customers)
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.check_not_null(_t(spark, tables_dir).by_name())
+
+
+def check_rating_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.check_rating_range(_t(spark, tables_dir).reviews)
+
+
+def check_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.check_foreign_key(_t(spark, tables_dir).by_name())
+
+
+def all_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.all_violations(_t(spark, tables_dir).by_name())
+
+
+def check_line_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.check_line_subtotals(_t(spark, tables_dir).order_items)
+
+
+def check_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return K.check_order_totals(t.orders, t.order_items)
+
+
+def check_unit_price_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return K.check_unit_price_catalog(t.order_items, t.products)
+
+
+def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every table with its declared types and list the values that failed their cast."""
+    from shoplens.plans import load
+    return load.conform_tables(spark, _t(spark, tables_dir))

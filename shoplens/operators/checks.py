@@ -97,9 +97,12 @@ def conform(table: str, df: DataFrame) -> DataFrame:
     rounded half-up to cents; other columns are cast with ``try_cast``.
     """
     cols = []
+    source_types = dict(df.dtypes)
     for field in DECLARED[table].fields:
         c = F.col(field.name)
-        if isinstance(field.dataType, T.DateType):
+        if source_types.get(field.name) == field.dataType.simpleString():
+            cols.append(c)
+        elif isinstance(field.dataType, T.DateType):
             cols.append(strict_date(c).alias(field.name))
         elif field.dataType == MONEY:
             cols.append(c.try_cast(MONEY).alias(field.name))

@@ -325,3 +325,35 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every table with its declared types and list the values that failed their cast."""
     from shoplens.plans import load
     return load.conform_tables(spark, _t(spark, tables_dir))
+
+
+# --- loads --------------------------------------------------------------------
+
+def dedupe_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every table without exact repeats; rows in, out and dropped per table."""
+    from shoplens.plans import load
+    return load.dedupe_tables(spark, _t(spark, tables_dir))
+
+
+def ingest_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw tables as one checked batch into a fresh store; the load manifest."""
+    from shoplens.plans import load
+    return load.ingest_tables(spark, _t(spark, tables_dir).by_name())
+
+
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the rows that pass their rules; the quarantined rows with their first rule."""
+    from shoplens.plans import load
+    return load.quarantine_bad_rows(spark, _t(spark, tables_dir))
+
+
+def upsert_order_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge daily order batches into a store by order id; inserts, updates, ignores per day."""
+    from shoplens.plans import merge
+    return merge.upsert_order_batches(spark, _t(spark, tables_dir).orders)
+
+
+def incremental_monthly_sales_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales maintained by merging each daily batch's changes into a stored table."""
+    from shoplens.plans import merge
+    return merge.incremental_monthly_sales(spark, _t(spark, tables_dir).orders)

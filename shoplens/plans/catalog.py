@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import analyses as A
 from shoplens.operators import checks as K
+from shoplens.operators import generate as G
 from shoplens.operators import customers as C
 from shoplens.operators import metrics as M
 from shoplens.operators import orders as O
@@ -357,3 +359,57 @@ def incremental_monthly_sales_merge(spark: SparkSession, tables_dir: str) -> Dat
     """Monthly sales maintained by merging each daily batch's changes into a stored table."""
     from shoplens.plans import merge
     return merge.incremental_monthly_sales(spark, _t(spark, tables_dir).orders)
+
+
+# --- generation (sizes taken from the given tables) ---------------------------
+
+def _sizes(spark: SparkSession, tables_dir: str) -> dict[str, int]:
+    t = _t(spark, tables_dir)
+    row = t.customers.agg(F.count_distinct("customer_id").alias("c")).select(
+        "c",
+        t.products.agg(F.count(F.lit(1))).scalar().alias("p"),
+        t.orders.agg(F.count_distinct("order_id")).scalar().alias("o"),
+        t.order_items.agg(F.count_distinct("order_item_id")).scalar().alias("li"),
+        t.reviews.agg(F.count_distinct("review_id")).scalar().alias("r")).first()
+    return {"customers": row.c, "products": row.p, "orders": row.o, "lines": row.li, "reviews": row.r}
+
+
+def generate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    n = _sizes(spark, tables_dir)["customers"]
+    return G.generate_customers(spark, n, seed=42, as_of=REPORT_DATE)
+
+
+def generate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.generate_products(spark, _sizes(spark, tables_dir)["products"], seed=42)
+
+
+def allocate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _sizes(spark, tables_dir)
+    return G.allocate_lines(spark, s["orders"], s["lines"])
+
+
+def generate_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _sizes(spark, tables_dir)
+    return G.generate_order_lines(G.allocate_lines(spark, s["orders"], s["lines"]),
+                                  G.generate_products(spark, s["products"], seed=42), seed=42)
+
+
+def generate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _sizes(spark, tables_dir)
+    lines = G.generate_order_lines(G.allocate_lines(spark, s["orders"], s["lines"]),
+                                   G.generate_products(spark, s["products"], seed=42), seed=42)
+    return G.generate_orders(lines, s["customers"], seed=42, as_of=REPORT_DATE)
+
+
+def generate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _sizes(spark, tables_dir)
+    return G.generate_reviews(spark, s["reviews"], s["customers"], s["products"], seed=42,
+                              as_of=REPORT_DATE)
+
+
+def generate_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write five generated tables sized like the given ones; rows and rule breaks per table."""
+    from shoplens.plans import generation
+    s = _sizes(spark, tables_dir)
+    return generation.generate_dataset(spark, s["customers"], s["products"], s["orders"],
+                                       s["lines"], s["reviews"], seed=42, as_of=REPORT_DATE)

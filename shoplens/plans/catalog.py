@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import analyses as A
+from shoplens.operators import approx as X
 from shoplens.operators import checks as K
 from shoplens.operators import generate as G
 from shoplens.operators import customers as C
 from shoplens.operators import metrics as M
 from shoplens.operators import orders as O
 from shoplens.operators import products as P
+from shoplens.operators import text as W
 from shoplens.operators import timeseries as TS
 from shoplens.sources.tables import Tables
 
@@ -413,3 +415,59 @@ def generate_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _sizes(spark, tables_dir)
     return generation.generate_dataset(spark, s["customers"], s["products"], s["orders"],
                                        s["lines"], s["reviews"], seed=42, as_of=REPORT_DATE)
+
+
+# --- sketches, text and identities --------------------------------------------
+
+def approx_distinct_customers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.approx_distinct_customers_per_month(_t(spark, tables_dir).orders)
+
+
+def approx_distinct_reviewers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.approx_distinct_reviewers_per_product(_t(spark, tables_dir).reviews)
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.approx_order_value_quantiles(_t(spark, tables_dir).orders)
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.approx_top_products(_t(spark, tables_dir).order_items, share=0.01)
+
+
+def review_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.review_word_frequencies(_t(spark, tables_dir).reviews, k=20)
+
+
+def review_keyword_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.review_keyword_search(_t(spark, tables_dir).reviews)
+
+
+def customer_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.operators import identity
+    return identity.resolve_identities(_t(spark, tables_dir).customers)
+
+
+# --- learned models -----------------------------------------------------------
+
+def review_rating_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.operators import ml
+    return ml.review_rating_classifier(_t(spark, tables_dir).reviews)
+
+
+def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.operators import ml
+    t = _t(spark, tables_dir)
+    return ml.customer_segments(t.customers, t.orders, REPORT_DATE, k=4)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.operators import ml
+    t = _t(spark, tables_dir)
+    return ml.product_recommendations(t.reviews, t.products, n=10)
+
+
+def category_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.operators import ml
+    t = _t(spark, tables_dir)
+    return ml.category_revenue_forecast(t.order_items, t.products, t.orders, REPORT_DATE)

@@ -471,3 +471,31 @@ def category_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     from shoplens.operators import ml
     t = _t(spark, tables_dir)
     return ml.category_revenue_forecast(t.order_items, t.products, t.orders, REPORT_DATE)
+
+
+# --- exports, SQL and the report ----------------------------------------------
+
+def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.plans import export
+    return export.export_tables_csv(spark, _t(spark, tables_dir))
+
+
+def analyze_and_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.plans import export
+    return export.analyze_and_export(spark, _t(spark, tables_dir), REPORT_DATE)
+
+
+def csv_result_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.plans import export
+    return export.csv_result_roundtrip(spark, _t(spark, tables_dir), REPORT_DATE)
+
+
+def sql_over_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Example caller SQL: current orders and revenue per status for totals of at least 100."""
+    from shoplens.plans import sql_api
+    return sql_api.run_sql(spark, _t(spark, tables_dir), sql_api.ORDERS_BY_STATUS_SQL, [100.0])
+
+
+def build_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.plans import report
+    return report.build_report(_t(spark, tables_dir), REPORT_DATE)

@@ -499,3 +499,25 @@ def sql_over_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shoplens.plans import report
     return report.build_report(_t(spark, tables_dir), REPORT_DATE)
+
+
+# --- streams ------------------------------------------------------------------
+
+def streaming_order_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.plans import streams
+    return streams.streaming_order_ingest(spark, tables_dir)
+
+
+def streaming_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.plans import streams
+    return streams.streaming_monthly_sales(spark, tables_dir)
+
+
+def streaming_product_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.plans import streams
+    return streams.streaming_product_ratings(spark, tables_dir)
+
+
+def watermarked_daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.plans import streams
+    return streams.watermarked_daily_orders(spark, tables_dir)

@@ -22,6 +22,7 @@ from shoplens.operators.analyses import RATING, customer_totals
 from shoplens.operators.prepare import (current_orders, customers_once, dated_current_orders,
                                         reviews_once)
 from shoplens.operators.ranking import with_even_groups, with_position
+from shoplens.session import checkpoint_root
 
 
 def customer_lifetime_summary(customers: DataFrame, orders: DataFrame,
@@ -140,6 +141,10 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: dt.date | str)
         F.datediff(F.lit(day), F.max("day")).cast("int").alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(money_sum("total_amount"), F.lit(0).cast(MONEY_SUM)).alias("monetary"))
+    # Three orderings read the same per-customer table: store it once in the
+    # shared checkpoint folder instead of recomputing it from the orders.
+    checkpoint_root(customers.sparkSession)
+    base = base.checkpoint()
     scored = with_even_groups(base, [F.col("recency_days").desc(), F.col("customer_id")], 5, "r_score")
     scored = with_even_groups(scored, [F.col("frequency").asc(), F.col("customer_id")], 5, "f_score")
     scored = with_even_groups(scored, [F.col("monetary").asc(), F.col("customer_id")], 5, "m_score")

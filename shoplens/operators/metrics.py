@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from shoplens.functions.money import MONEY_SUM, count_decimal, currency_text, ratio_half_up
 
 
-def _first(df: DataFrame, column: str, order: list[Column]) -> Column:
-    """Scalar: ``column`` of the first row of ``df`` in ``order`` (null when empty)."""
-    return df.orderBy(*order).limit(1).select(column).scalar()
+def _first_row(df: DataFrame, order: list[Column]) -> Column:
+    """Scalar: the first row of ``df`` in ``order`` as a struct (null when ``df`` is empty).
 
-
-def _has_rows(df: DataFrame) -> Column:
-    return df.limit(1).agg(F.count(F.lit(1)) > 0).scalar()
+    One subquery per source, whatever number of its fields the caller reads.
+    """
+    return df.orderBy(*order).limit(1).select(F.struct(*df.columns)).scalar()
 
 
 def top_customer_order() -> list[Column]:
@@ -44,19 +43,19 @@ def executive_kpis(monthly: DataFrame, top: DataFrame, performance: DataFrame,
     included. A missing leader gives ``'N/A'``.
     """
     spark = monthly.sparkSession
-    revenue = F.coalesce(monthly.agg(F.sum("total_revenue")).scalar(), F.lit(0)).cast(MONEY_SUM)
-    orders = F.coalesce(monthly.agg(F.sum("orders_count")).scalar(), F.lit(0)).cast("bigint")
+    sums = monthly.agg(F.struct(F.sum("total_revenue").alias("r"), F.sum("orders_count").alias("n"))).scalar()
+    revenue = F.coalesce(sums.getField("r"), F.lit(0)).cast(MONEY_SUM)
+    orders = F.coalesce(sums.getField("n"), F.lit(0)).cast("bigint")
     aov = F.when(orders == 0, F.lit(0).cast(MONEY_SUM)).otherwise(
         ratio_half_up(revenue, count_decimal(orders), 2, MONEY_SUM))
     n_customers = customers.agg(F.count(F.lit(1))).scalar()
-    top_name = F.when(_has_rows(top), _first(top, "customer_name", top_customer_order())) \
-        .otherwise(F.lit("N/A"))
-    best_name = F.when(_has_rows(performance), _first(performance, "product_name", product_order())) \
-        .otherwise(F.lit("N/A"))
+    top1 = _first_row(top, top_customer_order())
+    best = _first_row(performance, product_order())
     return spark.range(1).select(
         revenue.alias("total_revenue"), orders.alias("total_orders"),
         aov.alias("average_order_value"), n_customers.cast("bigint").alias("total_customers"),
-        top_name.alias("top_customer_name"), best_name.alias("best_product_name"))
+        F.when(top1.isNull(), F.lit("N/A")).otherwise(top1.getField("customer_name")).alias("top_customer_name"),
+        F.when(best.isNull(), F.lit("N/A")).otherwise(best.getField("product_name")).alias("best_product_name"))
 
 
 def headline_insights(total: DataFrame, top: DataFrame, performance: DataFrame,
@@ -68,18 +67,20 @@ def headline_insights(total: DataFrame, top: DataFrame, performance: DataFrame,
     trailing window with its revenue and orders.
     """
     spark = total.sparkSession
-    month_order = [F.col("month").desc()]
+    top1 = _first_row(top, top_customer_order())
+    best = _first_row(performance, product_order())
+    last = _first_row(monthly, [F.col("month").desc()])
     return spark.range(1).select(
         total.select("total_revenue").scalar().alias("total_revenue"),
-        _first(top, "customer_name", top_customer_order()).alias("top_customer_name"),
-        _first(top, "total_spent", top_customer_order()).alias("top_customer_spent"),
-        _first(top, "orders_count", top_customer_order()).alias("top_customer_orders"),
-        _first(performance, "product_name", product_order()).alias("best_product_name"),
-        _first(performance, "total_revenue", product_order()).alias("best_product_revenue"),
-        _first(performance, "units_sold", product_order()).alias("best_product_units"),
-        _first(monthly, "month", month_order).alias("latest_month"),
-        _first(monthly, "total_revenue", month_order).alias("latest_month_revenue"),
-        _first(monthly, "orders_count", month_order).alias("latest_month_orders"))
+        top1.getField("customer_name").alias("top_customer_name"),
+        top1.getField("total_spent").alias("top_customer_spent"),
+        top1.getField("orders_count").alias("top_customer_orders"),
+        best.getField("product_name").alias("best_product_name"),
+        best.getField("total_revenue").alias("best_product_revenue"),
+        best.getField("units_sold").alias("best_product_units"),
+        last.getField("month").alias("latest_month"),
+        last.getField("total_revenue").alias("latest_month_revenue"),
+        last.getField("orders_count").alias("latest_month_orders"))
 
 
 def customer_satisfaction(reviewers: DataFrame) -> DataFrame:
@@ -89,17 +90,17 @@ def customer_satisfaction(reviewers: DataFrame) -> DataFrame:
     rounded half-up to two places, as the report has always shown it.
     """
     spark = reviewers.sparkSession
-    totals = reviewers.agg(
-        F.sum("reviews_count").alias("total_reviews"),
+    totals = reviewers.agg(F.struct(
+        F.sum("reviews_count").alias("total"),
         F.sum(F.when(F.col("average_rating").isNotNull(),
-                     F.col("average_rating") * F.col("reviews_count"))).alias("weighted"))
-    total = totals.select("total_reviews").scalar()
-    weighted = totals.select("weighted").scalar()
-    mean = ratio_half_up(weighted, count_decimal(total), 2, "decimal(4,2)")
+                     F.col("average_rating") * F.col("reviews_count"))).alias("weighted"))).scalar()
+    total = totals.getField("total")
+    mean = ratio_half_up(totals.getField("weighted"), count_decimal(total), 2, "decimal(4,2)")
+    first = _first_row(reviewers, reviewer_order())
     return (spark.range(1).select(
         total.cast("bigint").alias("total_reviews"), mean.alias("average_rating"),
-        _first(reviewers, "customer_name", reviewer_order()).alias("top_reviewer_name"),
-        _first(reviewers, "reviews_count", reviewer_order()).alias("top_reviewer_reviews"))
+        first.getField("customer_name").alias("top_reviewer_name"),
+        first.getField("reviews_count").alias("top_reviewer_reviews"))
         .where(F.col("total_reviews").isNotNull()))
 
 

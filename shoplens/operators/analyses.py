@@ -29,29 +29,51 @@ from shoplens.operators.prepare import (current_orders, customers_once, dated_cu
 RATING = "decimal(4,2)"
 
 
-def customer_totals(customers: DataFrame, orders: DataFrame, current: bool = False) -> DataFrame:
-    """Lifetime orders and spend of every customer that has a customers row and an order.
+def customer_spend(customers: DataFrame, orders: DataFrame, current: bool = False) -> DataFrame:
+    """Lifetime orders and spend per known customer: customer_id, orders_count, total_spent.
 
-    Columns: customer_id, customer_name, email, orders_count, total_spent. The
-    latest version of each order counts once (``current=True`` when ``orders``
-    already holds one version per order); status is ignored; orders naming an
-    unknown customer drop out.
+    The latest version of each order counts once (``current=True`` when
+    ``orders`` already holds one version per order); status is ignored; orders
+    naming a customer without a customers row drop out. Only numeric columns
+    are touched.
     """
     cur = orders if current else current_orders(orders, "customer_id", "total_amount")
     per_customer = (cur.groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("orders_count"),
                          money_sum("total_amount").alias("total_spent")))
-    people = customers_once(customers, "first_name", "last_name", "email")
-    return (per_customer.join(people, "customer_id")
-            .select("customer_id", full_name().alias("customer_name"), "email",
-                    "orders_count", "total_spent"))
+    return per_customer.join(customers.select("customer_id"), "customer_id", "left_semi")
+
+
+def with_names(ranked: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
+    """Attach customer_name (and ``columns``) to rows keyed by customer_id.
+
+    Customers rows are first cut to the ids present, so wide text columns are
+    de-duplicated only for the rows being reported.
+    """
+    wanted = customers.join(ranked.select("customer_id"), "customer_id", "left_semi")
+    people = customers_once(wanted, "first_name", "last_name", *columns)
+    return ranked.join(people.select("customer_id", full_name().alias("customer_name"), *columns),
+                       "customer_id")
 
 
-def top_customers(customers: DataFrame, orders: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` customers with the highest lifetime spend, null spend lowest, ties by id."""
-    return (customer_totals(customers, orders)
-            .orderBy(F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc())
-            .limit(n))
+def customer_totals(customers: DataFrame, orders: DataFrame, current: bool = False) -> DataFrame:
+    """customer_spend with customer_name and email:
+    customer_id, customer_name, email, orders_count, total_spent."""
+    return (with_names(customer_spend(customers, orders, current), customers, "email")
+            .select("customer_id", "customer_name", "email", "orders_count", "total_spent"))
+
+
+def top_customers(customers: DataFrame, orders: DataFrame, n: int = 10, current: bool = False) -> DataFrame:
+    """The ``n`` customers with the highest lifetime spend, null spend lowest, ties by id.
+
+    The ranking runs on numbers only; names and emails are looked up for the
+    ``n`` winners.
+    """
+    order = [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc()]
+    top = customer_spend(customers, orders, current).orderBy(*order).limit(n)
+    return (with_names(top, customers, "email")
+            .select("customer_id", "customer_name", "email", "orders_count", "total_spent")
+            .orderBy(*order))
 
 
 def product_sales(order_items: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from shoplens.functions.dates import as_date, strict_date
 from shoplens.functions.money import MONEY_SUM, mean_half_up, money_sum
 from shoplens.functions.status import is_cancelled
 from shoplens.functions.text import full_name, normalized_key
-from shoplens.operators.analyses import RATING, customer_totals
+from shoplens.operators.analyses import RATING, customer_spend, top_customers
 from shoplens.operators.prepare import (current_orders, customers_once, dated_current_orders,
                                         reviews_once)
 from shoplens.operators.ranking import with_even_groups, with_position
@@ -83,21 +83,13 @@ def top_customers_net(customers: DataFrame, orders: DataFrame, n: int = 10) -> D
     """The ``n`` highest lifetime spenders over orders that are not cancelled."""
     kept = (current_orders(orders, "customer_id", "total_amount", "status")
             .where(~is_cancelled("status")))
-    return (customer_totals(customers, kept, current=True)
-            .orderBy(F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc())
-            .limit(n))
-
-
-def spend_positions(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Customer totals with their 0-based position by spend (null last), then id."""
-    order = [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc()]
-    return with_position(customer_totals(customers, orders), order, "position")
+    return top_customers(customers, kept, n, current=True)
 
 
 def customer_spend_deciles(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Ten near-equal groups of ordering customers by lifetime spend, decile 1 highest."""
     order = [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc()]
-    return (with_even_groups(customer_totals(customers, orders), order, 10, "decile")
+    return (with_even_groups(customer_spend(customers, orders), order, 10, "decile")
             .select("customer_id", "total_spent", "orders_count", "decile"))
 
 
@@ -108,7 +100,7 @@ def revenue_concentration(customers: DataFrame, orders: DataFrame,
     Customers are numbered by spend (range partitioned); one aggregate then sums
     the leading ``ceil(N * p / 100)`` positions for every ``p`` at once.
     """
-    totals = customer_totals(customers, orders).withColumn(
+    totals = customer_spend(customers, orders).withColumn(
         "total_spent", F.coalesce("total_spent", F.lit(0).cast(MONEY_SUM)))
     ranked = with_position(totals, [F.col("total_spent").desc(), F.col("customer_id").asc()],
                            "position")

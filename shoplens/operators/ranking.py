@@ -5,6 +5,10 @@ rows are range-partitioned on the sort keys (the bounds are sampled, so one hot
 key is split over several partitions by the later keys), sorted within each
 partition and numbered locally; per-partition counts, at most one row per
 partition, give each partition its offset.
+
+Numbering is deterministic: range bounds come from seeded sampling of the same
+input and the order is total, so a recomputed partition (after a lost executor)
+gets the same rows in the same order and therefore the same positions.
 """
 
 from __future__ import annotations

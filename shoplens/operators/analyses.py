@@ -150,7 +150,7 @@ def monthly_totals(dated: DataFrame, *keys: str) -> DataFrame:
 def category_lines(order_items: DataFrame, products: DataFrame, orders: DataFrame,
                    *product_columns: str) -> DataFrame:
     """Unique order lines of known orders and products, with product columns (default category)."""
-    known_orders = orders.select("order_id")
+    known_orders = orders.select("order_id").distinct()
     return (lines_once(order_items, "order_id", "product_id", "quantity", "subtotal")
             .join(known_orders, "order_id", "left_semi")
             .join(products.select("product_id", *(product_columns or ("category",))), "product_id"))

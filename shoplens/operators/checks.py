@@ -79,7 +79,7 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> D
     """``(value, n_rows)`` of non-null child keys absent from the parent key column."""
     counts = (child.where(F.col(column).isNotNull())
               .groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n_rows")))
-    return counts.join(parent.select(F.col(key).alias("value")), "value", "left_anti")
+    return counts.join(parent.select(F.col(key).alias("value")).distinct(), "value", "left_anti")
 
 
 def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:

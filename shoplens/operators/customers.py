@@ -63,7 +63,7 @@ def revenue_by_state(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Registered customers that no order row names, whatever its version or status."""
     return (customers_once(customers, "first_name", "last_name", "email", "registration_date")
-            .join(orders.select("customer_id"), "customer_id", "left_anti")
+            .join(orders.select("customer_id").distinct(), "customer_id", "left_anti")
             .select("customer_id", full_name().alias("customer_name"), "email",
                     "registration_date"))
 

@@ -19,7 +19,8 @@ from shoplens.functions.dates import as_date
 from shoplens.functions.money import MONEY_SUM, count_decimal, mean_half_up, money_sum, ratio_half_up
 from shoplens.functions.text import normalized_key
 from shoplens.operators.analyses import RATING, category_lines, product_performance
-from shoplens.operators.prepare import dated_current_orders, lines_once, reviews_once
+from shoplens.operators.prepare import (current_orders, customers_once, dated_current_orders,
+                                        lines_once, reviews_once)
 
 
 def product_rating_histogram(reviews: DataFrame) -> DataFrame:
@@ -107,14 +108,14 @@ def supplier_revenue(products: DataFrame, order_items: DataFrame) -> DataFrame:
 def products_never_sold(products: DataFrame, order_items: DataFrame) -> DataFrame:
     """Catalogue products on no order line, with their stock."""
     return (products.select("product_id", "product_name", "category", "stock_quantity")
-            .join(order_items.select("product_id"), "product_id", "left_anti"))
+            .join(order_items.select("product_id").distinct(), "product_id", "left_anti"))
 
 
 def products_without_reviews(products: DataFrame, order_items: DataFrame,
                              reviews: DataFrame) -> DataFrame:
     """Catalogue products without any review, with their true sales."""
     return (product_performance(products, order_items, reviews, inflate=False)
-            .join(reviews.select("product_id"), "product_id", "left_anti")
+            .join(reviews.select("product_id").distinct(), "product_id", "left_anti")
             .select("product_id", "product_name", "total_revenue", "units_sold")
             .orderBy(F.col("total_revenue").desc(), F.col("product_id")))
 
@@ -198,3 +199,26 @@ def category_analysis_normalized(order_items: DataFrame, products: DataFrame,
                                   MONEY_SUM).alias("average_order_value"),
                     "spellings")
             .orderBy(F.col("total_revenue").desc(), F.col("category_key").asc_nulls_first()))
+
+
+def category_state_revenue(order_items: DataFrame, products: DataFrame, orders: DataFrame,
+                           customers: DataFrame) -> DataFrame:
+    """Line revenue, units and distinct buying customers per product category and customer state.
+
+    Lines of current orders are summed per (customer, category) first, so a
+    customer with a large share of orders is one row per task before the join to
+    customer states.
+    """
+    buyers = current_orders(orders, "customer_id")
+    per_customer = (lines_once(order_items, "order_id", "product_id", "quantity", "subtotal")
+                    .join(buyers, "order_id")
+                    .join(products.select("product_id", "category"), "product_id")
+                    .groupBy("customer_id", "category")
+                    .agg(money_sum("subtotal").alias("revenue"), F.sum("quantity").alias("units")))
+    return (per_customer.join(customers_once(customers, "state"), "customer_id")
+            .groupBy("category", "state")
+            .agg(F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
+                 F.sum("units").cast("bigint").alias("units"),
+                 F.count(F.lit(1)).alias("customers"))
+            .orderBy(F.col("category").asc_nulls_first(), F.col("total_revenue").desc(),
+                     F.col("state").asc_nulls_first()))

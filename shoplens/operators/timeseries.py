@@ -139,3 +139,33 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
                     "active_customers",
                     (F.col("active_customers") / F.col("cohort_size")).cast("double").alias("retention"))
             .orderBy("cohort", "offset"))
+
+
+def daily_sales(orders: DataFrame) -> DataFrame:
+    """Revenue and orders per order day over validly dated current orders, the grain the
+    monthly series roll up from."""
+    return (dated_current_orders(orders, "total_amount")
+            .groupBy(F.col("day"))
+            .agg(money_sum("total_amount").alias("total_revenue"), F.count(F.lit(1)).alias("orders_count"))
+            .orderBy("day"))
+
+
+def repeat_purchase_rate(intervals: DataFrame, orders: DataFrame, days: int = 90) -> DataFrame:
+    """Per month: ordering customers, and those ordering again within ``days`` days after an
+    order of that month (their next order), with the rate.
+
+    ``intervals`` is customer_order_intervals: each order with its predecessor, so
+    a short interval marks the predecessor's month as repeated.
+    """
+    active = (dated_current_orders(orders, "customer_id")
+              .select("customer_id", month_text("day").alias("month")).distinct())
+    repeated = (intervals.where(F.col("days_since_previous") <= days)
+                .select("customer_id", month_text(F.date_sub("order_date", F.col("days_since_previous")))
+                        .alias("month"))
+                .distinct().withColumn("_repeat", F.lit(1)))
+    return (active.join(repeated, ["customer_id", "month"], "left")
+            .groupBy("month")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count("_repeat").alias("repeat_customers"))
+            .withColumn("repeat_rate", (F.col("repeat_customers") / F.col("customers")).cast("double"))
+            .orderBy("month"))

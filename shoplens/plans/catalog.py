@@ -521,3 +521,19 @@ def streaming_product_ratings(spark: SparkSession, tables_dir: str) -> DataFrame
 def watermarked_daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shoplens.plans import streams
     return streams.watermarked_daily_orders(spark, tables_dir)
+
+
+# --- further shop analyses ----------------------------------------------------
+
+def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.daily_sales(_t(spark, tables_dir).orders)
+
+
+def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders = _t(spark, tables_dir).orders
+    return TS.repeat_purchase_rate(C.customer_order_intervals(orders), orders, days=90)
+
+
+def category_state_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.category_state_revenue(t.order_items, t.products, t.orders, t.customers)

@@ -9,7 +9,7 @@ from shoplens.plans.oracle import reference_sql, reference_sql_names
 from tests.compare import assert_same, duck
 
 # Queries whose contract fixes the row order of the whole result.
-ORDERED = {"top_customers", "leaderboard_products", "monthly_trend", "monthly_sales", "category_analysis", "customer_reviews",
+ORDERED = {"top_customers", "daily_sales", "repeat_purchase_rate", "category_state_revenue", "leaderboard_products", "monthly_trend", "monthly_sales", "category_analysis", "customer_reviews",
            "monthly_sales_all_time", "running_monthly_revenue", "month_over_month_growth",
            "rolling_three_month_revenue", "monthly_sales_net", "monthly_sales_by_status",
            "leaderboard_customers", "leaderboard_categories", "leaderboard_reviewers",

@@ -47,13 +47,15 @@ def customer_spend(customers: DataFrame, orders: DataFrame, current: bool = Fals
 def with_names(ranked: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
     """Attach customer_name (and ``columns``) to rows keyed by customer_id.
 
-    Customers rows are first cut to the ids present, so wide text columns are
-    de-duplicated only for the rows being reported.
+    The ranked rows meet the raw customers rows first and only the joined rows
+    are de-duplicated, so wide text columns are handled only for the customers
+    being reported and ``ranked`` is evaluated once.
     """
-    wanted = customers.join(ranked.select("customer_id"), "customer_id", "left_semi")
-    people = customers_once(wanted, "first_name", "last_name", *columns)
-    return ranked.join(people.select("customer_id", full_name().alias("customer_name"), *columns),
-                       "customer_id")
+    people = customers.select("customer_id", "first_name", "last_name", *columns)
+    return (ranked.join(people, "customer_id")
+            .dropDuplicates(["customer_id"])
+            .withColumn("customer_name", full_name())
+            .drop("first_name", "last_name"))
 
 
 def customer_totals(customers: DataFrame, orders: DataFrame, current: bool = False) -> DataFrame:

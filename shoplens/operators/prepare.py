@@ -48,21 +48,36 @@ def reviews_once(reviews: DataFrame, *columns: str) -> DataFrame:
 def current_orders(orders: DataFrame, *columns: str) -> DataFrame:
     """The latest loaded version of every order: ``order_id`` plus ``columns``.
 
-    One aggregation per ``order_id`` keeps the row with the greatest
-    ``loaded_at``; rows equal in ``order_id`` and ``loaded_at`` are copies, so the
-    choice is unique. Partial aggregation runs before the shuffle.
+    One aggregation per ``order_id`` takes each column from the row with the
+    greatest ``loaded_at``; rows equal in ``order_id`` and ``loaded_at`` are
+    copies, so the columns come from one row. Fixed-width columns are taken with
+    one ``max_by`` each, which Spark runs as a hash aggregate with partial
+    aggregation before the shuffle; text columns travel together in one struct.
     """
     cols = [c for c in columns if c != "order_id"]
     if not cols:
         return orders.select("order_id").distinct()
-    latest = F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_latest")
-    return orders.groupBy("order_id").agg(latest).select("order_id", "_latest.*")
+    types = dict(orders.dtypes)
+    text = [c for c in cols if types.get(c) == "string"]
+    fixed = [c for c in cols if c not in text]
+    ts = F.col("loaded_at")
+    aggs = [F.max_by(c, ts).alias(c) for c in fixed]
+    if text:
+        aggs.append(F.max_by(F.struct(*text), ts).alias("_text"))
+    cur = orders.groupBy("order_id").agg(*aggs)
+    if text:
+        cur = cur.select("order_id", *fixed, *[F.col("_text")[c].alias(c) for c in text])
+    return cur.select("order_id", *cols)
 
 
 def dated_current_orders(orders: DataFrame, *columns: str) -> DataFrame:
-    """Current orders whose ``order_date`` is a real ``YYYY-MM-DD`` day, with ``day`` as a date."""
+    """Current orders whose ``order_date`` is a real ``YYYY-MM-DD`` day, with ``day`` as a date.
+
+    The date is parsed before the aggregation, so the version pick runs on
+    fixed-width columns only.
+    """
     cols = [c for c in columns if c not in ("order_id", "order_date")]
-    cur = current_orders(orders, "order_date", *cols)
-    return (cur.withColumn("day", strict_date("order_date"))
+    parsed = orders.select("order_id", "loaded_at", strict_date("order_date").alias("day"), *cols)
+    return (current_orders(parsed, "day", *cols)
             .where(F.col("day").isNotNull())
             .select("order_id", "day", *cols))

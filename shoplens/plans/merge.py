@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from shoplens.functions.money import MONEY_SUM
 from shoplens.operators import orders as O
@@ -49,7 +50,7 @@ def apply_monthly_changes(spark: SparkSession, store_dir: str, changes: DataFram
         F.sum("orders_change").alias("d_orders"))
     try:
         current = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         current = spark.createDataFrame(
             [], f"revenue decimal(28,2), amounts bigint, orders_count bigint, month string")
     merged = (touched.join(current, "month", "left")

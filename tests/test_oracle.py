@@ -1,14 +1,14 @@
-"""Every query with reference SQL agrees with DuckDB, at sf0.01 and on the odd tables."""
+"""Every query with expected SQL agrees with DuckDB, at sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from shoplens.plans import catalog
-from shoplens.plans.oracle import reference_sql, reference_sql_names
+from shoplens.plans.expected import expected_sql, expected_sql_names
 from tests.compare import assert_same, duck
 
-# Queries whose contract fixes the row order of the whole result.
+# Queries whose definition fixes the row order of the whole result.
 ORDERED = {"top_customers", "daily_sales", "repeat_purchase_rate", "category_state_revenue", "leaderboard_products", "monthly_trend", "monthly_sales", "category_analysis", "customer_reviews",
            "monthly_sales_all_time", "running_monthly_revenue", "month_over_month_growth",
            "rolling_three_month_revenue", "monthly_sales_net", "monthly_sales_by_status",
@@ -18,7 +18,7 @@ ORDERED = {"top_customers", "daily_sales", "repeat_purchase_rate", "category_sta
            "new_vs_returning_customers", "category_monthly_revenue", "category_rating_summary",
            "status_normalization_report"}
 
-NAMES = reference_sql_names()
+NAMES = expected_sql_names()
 
 
 @pytest.fixture(scope="module")
@@ -32,12 +32,12 @@ def duck_odd(odd_dir):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf_small, duck_small, name):
+def test_matches_expected_sql(spark, sf_small, duck_small, name):
     job = getattr(catalog, name)
-    assert_same(job(spark, sf_small), duck_small, reference_sql(name), ordered=name in ORDERED)
+    assert_same(job(spark, sf_small), duck_small, expected_sql(name), ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     job = getattr(catalog, name)
-    assert_same(job(spark, odd_dir), duck_odd, reference_sql(name), ordered=name in ORDERED)
+    assert_same(job(spark, odd_dir), duck_odd, expected_sql(name), ordered=name in ORDERED)

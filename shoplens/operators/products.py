@@ -222,3 +222,20 @@ def category_state_revenue(order_items: DataFrame, products: DataFrame, orders:
                  F.count(F.lit(1)).alias("customers"))
             .orderBy(F.col("category").asc_nulls_first(), F.col("total_revenue").desc(),
                      F.col("state").asc_nulls_first()))
+
+
+def supplier_rating_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Reviews, products reviewed and mean in-range rating per supplier (null is a group)."""
+    r = F.col("rating")
+    in_range = r.between(1, 5)
+    per_product = (reviews_once(reviews, "product_id", "rating")
+                   .groupBy("product_id")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(in_range, r)).alias("s"),
+                        F.count_if(in_range).alias("rated")))
+    return (per_product.join(products.select("product_id", "supplier"), "product_id")
+            .groupBy("supplier")
+            .agg(F.sum("n").cast("bigint").alias("reviews_count"),
+                 F.count(F.lit(1)).alias("products_reviewed"),
+                 ratio_half_up(F.sum("s").cast("decimal(20,0)"), F.sum("rated").cast("decimal(20,0)"),
+                               2, RATING).alias("average_rating"))
+            .orderBy(F.col("supplier").asc_nulls_first()))

@@ -169,3 +169,18 @@ def repeat_purchase_rate(intervals: DataFrame, orders: DataFrame, days: int = 90
                  F.count("_repeat").alias("repeat_customers"))
             .withColumn("repeat_rate", (F.col("repeat_customers") / F.col("customers")).cast("double"))
             .orderBy("month"))
+
+
+def monthly_cancellation_rate(orders: DataFrame) -> DataFrame:
+    """Per month of validly dated current orders: orders, cancelled orders (any spelling)
+    and their share, with the revenue the cancellations represent."""
+    dated = dated_current_orders(orders, "total_amount", "status")
+    cancelled = is_cancelled("status")
+    return (dated.groupBy(month_text("day").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders_count"),
+                 F.count_if(cancelled).alias("cancelled_orders"),
+                 F.sum(F.when(cancelled, F.col("total_amount").cast("decimal(18,2)")))
+                 .cast(MONEY_SUM).alias("cancelled_revenue"))
+            .withColumn("cancellation_rate",
+                        (F.col("cancelled_orders") / F.col("orders_count")).cast("double"))
+            .orderBy("month"))

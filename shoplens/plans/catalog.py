@@ -537,3 +537,12 @@ def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_state_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return P.category_state_revenue(t.order_items, t.products, t.orders, t.customers)
+
+
+def monthly_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.monthly_cancellation_rate(_t(spark, tables_dir).orders)
+
+
+def supplier_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.supplier_rating_summary(t.reviews, t.products)

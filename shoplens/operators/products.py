@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import as_date
 from shoplens.functions.money import MONEY_SUM, count_decimal, mean_half_up, money_sum, ratio_half_up
 from shoplens.functions.text import normalized_key
-from shoplens.operators.analyses import RATING, category_lines, product_performance
+from shoplens.operators.analyses import category_lines, product_performance
 from shoplens.operators.prepare import (current_orders, customers_once, dated_current_orders,
                                         lines_once, reviews_once)
 
@@ -33,7 +33,7 @@ def product_rating_histogram(reviews: DataFrame) -> DataFrame:
                  F.count_if(r.isNotNull() & ~in_range).alias("out_of_range"),
                  F.count_if(r.isNull()).alias("missing"),
                  F.count(F.lit(1)).alias("reviews_count"),
-                 mean_half_up(F.when(in_range, r), 2, RATING).alias("average_rating")))
+                 mean_half_up(F.when(in_range, r), 2, IN_RANGE_RATING).alias("average_rating")))
 
 
 def repeat_reviews(reviews: DataFrame) -> DataFrame:
@@ -120,6 +120,9 @@ def products_without_reviews(products: DataFrame, order_items: DataFrame,
             .orderBy(F.col("total_revenue").desc(), F.col("product_id")))
 
 
+# Means of ratings within 1..5 never exceed 5.00.
+IN_RANGE_RATING = "decimal(3,2)"
+
 # Catalogue price bands: upper bounds (exclusive) and labels, lowest first.
 PRICE_BANDS = ((25, "under 25"), (100, "25-100"), (250, "100-250"), (None, "250 and over"))
 
@@ -176,7 +179,7 @@ def category_rating_summary(reviews: DataFrame, products: DataFrame) -> DataFram
             .agg(F.sum("n").cast("bigint").alias("reviews_count"),
                  F.count(F.lit(1)).alias("products_reviewed"),
                  ratio_half_up(F.sum("s").cast("decimal(20,0)"),
-                               F.sum("rated").cast("decimal(20,0)"), 2, RATING).alias("average_rating"),
+                               F.sum("rated").cast("decimal(20,0)"), 2, IN_RANGE_RATING).alias("average_rating"),
                  F.when(F.sum("rated") > 0, (F.sum("low") / F.sum("rated")).cast("double"))
                  .alias("low_share"))
             .orderBy(F.col("category").asc_nulls_first()))
@@ -237,5 +240,5 @@ def supplier_rating_summary(reviews: DataFrame, products: DataFrame) -> DataFram
             .agg(F.sum("n").cast("bigint").alias("reviews_count"),
                  F.count(F.lit(1)).alias("products_reviewed"),
                  ratio_half_up(F.sum("s").cast("decimal(20,0)"), F.sum("rated").cast("decimal(20,0)"),
-                               2, RATING).alias("average_rating"))
+                               2, IN_RANGE_RATING).alias("average_rating"))
             .orderBy(F.col("supplier").asc_nulls_first()))

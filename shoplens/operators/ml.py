@@ -139,8 +139,10 @@ def category_revenue_forecast(order_items: DataFrame, products: DataFrame, order
     grid = (monthly.select("category").distinct()
             .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(history_months - 1)))))
     index = F.months_between("m", start).cast("int")
-    filled = (grid.join(monthly.withColumn("k", index), ["category", "k"], "left")
-              .withColumn("revenue", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))))
+    sold = monthly.select(F.col("category").alias("_c"), index.alias("_k"), "revenue")
+    # Null is a category of its own, so the months are matched null-safely.
+    filled = (grid.join(sold, grid.category.eqNullSafe(sold._c) & (grid.k == sold._k), "left")
+              .select("category", "k", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue")))
     fit = filled.groupBy("category").agg(
         F.regr_slope("revenue", "k").alias("slope"), F.regr_intercept("revenue", "k").alias("intercept"),
         F.count(F.lit(1)).cast("int").alias("history_months"))

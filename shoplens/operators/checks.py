@@ -206,9 +206,3 @@ def check_unit_price_catalog(order_items: DataFrame, products: DataFrame) -> Dat
             .select("order_item_id", "product_id", "unit_price", "catalog_price",
                     F.round(F.col("unit_price") / F.nullif(F.col("catalog_price"), F.lit(0)), 4)
                     .cast("decimal(10,4)").alias("ratio")))
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows removed (every column compared, nulls equal)."""
-    return df.distinct()
-

@@ -15,15 +15,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import strict_date
 
-# Key of each raw table: rows sharing it are copies.
-TABLE_KEYS = {
-    "customers": ("customer_id",),
-    "products": ("product_id",),
-    "shop_orders": ("order_id", "loaded_at"),
-    "order_items": ("order_item_id",),
-    "reviews": ("review_id",),
-}
-
 
 def unique_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key; rows sharing the key are copies, so this drops exact repeats."""

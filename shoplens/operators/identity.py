@@ -4,7 +4,8 @@ Records are linked when their normalised emails or their phones are equal;
 groups are the connected sets. Each contact value is a hub joined to its
 records, so a group is never expanded into all its pairs. Labels start as the
 record's own id and each round every record takes the smallest label found
-through any of its contacts, until no label changes. Every round's labels are
+through any of its contacts, then the label its label holds (a shortcut that
+halves long chains), until no label changes. Every round's labels are
 checkpointed to the session's shared checkpoint folder to cut the lineage.
 """
 
@@ -38,12 +39,15 @@ def resolve_identities(customers: DataFrame, max_rounds: int = 100) -> DataFrame
                .groupBy("contact").agg(F.min("label").alias("hub_label")))
         offer = (links.join(hub, "contact")
                  .groupBy("customer_id").agg(F.min("hub_label").alias("offer")))
-        updated = (labels.join(offer, "customer_id", "left")
-                   .select("customer_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_moved"))
+        step = (labels.join(offer, "customer_id", "left")
+                .select("customer_id", F.col("label").alias("_old"),
+                        F.least("label", F.coalesce("offer", "label")).alias("label")))
+        via = step.select(F.col("customer_id").alias("label"), F.col("label").alias("_via"))
+        updated = (step.join(via, "label", "left")
+                   .select("customer_id", F.least("label", F.coalesce("_via", "label")).alias("label"), "_old")
                    ).checkpoint()
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
+        moved = updated.where(F.col("label") < F.col("_old")).limit(1).count()
+        labels = updated.drop("_old")
         if moved == 0:
             break
     else:

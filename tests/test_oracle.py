@@ -9,7 +9,7 @@ from shoplens.plans.expected import expected_sql, expected_sql_names
 from tests.compare import assert_same, duck
 
 # Queries whose definition fixes the row order of the whole result.
-ORDERED = {"top_customers", "sql_over_tables", "monthly_cancellation_rate", "supplier_rating_summary", "daily_sales", "repeat_purchase_rate", "category_state_revenue", "leaderboard_products", "monthly_trend", "monthly_sales", "category_analysis", "customer_reviews",
+ORDERED = {"top_customers", "ingest_tables", "sql_over_tables", "monthly_cancellation_rate", "supplier_rating_summary", "daily_sales", "repeat_purchase_rate", "category_state_revenue", "leaderboard_products", "monthly_trend", "monthly_sales", "category_analysis", "customer_reviews",
            "monthly_sales_all_time", "running_monthly_revenue", "month_over_month_growth",
            "rolling_three_month_revenue", "monthly_sales_net", "monthly_sales_by_status",
            "leaderboard_customers", "leaderboard_categories", "leaderboard_reviewers",

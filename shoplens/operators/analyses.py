@@ -182,9 +182,8 @@ def customer_reviews(customers: DataFrame, reviews: DataFrame) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("reviews_count"),
                          F.countDistinct("product_id").alias("products_reviewed"),
                          mean_half_up(F.col("rating"), 2, RATING).alias("average_rating")))
-    people = customers_once(customers, "first_name", "last_name")
-    return (per_customer.join(people, "customer_id")
-            .select("customer_id", full_name().alias("customer_name"), "reviews_count",
+    return (with_names(per_customer, customers)
+            .select("customer_id", "customer_name", "reviews_count",
                     "products_reviewed", "average_rating")
             .orderBy(F.col("reviews_count").desc(), F.col("average_rating").desc_nulls_last(),
                      F.col("customer_id").asc()))

@@ -1,0 +1,19 @@
+"""Intermediate tables in the shared folder named by ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoplens.session import new_work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame once to the shared folder and read it back.
+
+    Later steps then reread files that outlive any executor instead of repeating the
+    work behind them.
+    """
+    spark: SparkSession = df.sparkSession
+    path = f"{new_work_dir(spark, name)}/table"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

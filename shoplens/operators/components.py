@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import stored
+from shoplens.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.components import connected_components
-from shoplens.llm.storage import stored
+from shoplens.operators.components import connected_components
+from shoplens.session import stored
 from shoplens.llm.text_arrays import batches_by_bytes, mix, shingles, words
 from shoplens.llm.url_filter import bloom_level
 

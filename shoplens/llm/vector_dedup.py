@@ -18,8 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.components import connected_components
-from shoplens.llm.storage import stored
+from shoplens.operators.components import connected_components
+from shoplens.session import stored
 
 PIECES, CODES = 8, 64
 #: Most vectors of a list that one task compares with as many queries.

@@ -161,33 +161,38 @@ def _compare(pairs: DataFrame, docs: DataFrame, first_docs: DataFrame, width: in
     """The pairs (a, b) of set keys whose sets really are similar.
 
     Sets are made again from the texts of the documents concerned, which a Bloom filter
-    of bounded size picks out; its errors only cost time.
+    of bounded size picks out; its errors only cost time. Shingles travel as the upper
+    halves of their hashes: of all pairs, only those one shingle short of the threshold
+    could be misjudged, each with a chance far below one in a million at usual sizes.
     """
     pairs = stored(pairs, "pairs")
-    concerned = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-                       .join(first_docs, "key").select(F.col("first").alias("key")), "concerned")
-    picked = bloom_level(concerned, 64 * max(1, min(1 << 21, concerned.count() // 6)), 0, 4)
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, _, values, bounds in _sets(batch, width):
+                upper = (values >> np.uint64(32)).astype(np.uint32)
                 yield pd.DataFrame({"key": _set_keys(values, bounds), "shingles": [
-                    values[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]})
+                    upper[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]}
+                    ).drop_duplicates("key")
+
+    def sets_of(side: str) -> DataFrame:
+        concerned = stored(pairs.select(F.col(side).alias("key")).distinct().join(first_docs, "key")
+                           .select(F.col("first").alias("key")), "concerned")
+        picked = bloom_level(concerned, 64 * max(1, min(1 << 21, concerned.count() // 4)), 0, 4)
+        return (docs.filter(picked.has(F.col("doc_id"))).mapInPandas(sets, "key long, shingles binary")
+                .select(F.col("key").alias(side), F.col("shingles").alias(f"set_{side}")))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = np.zeros(len(batch), bool)
-            for i, (left, right) in enumerate(zip(batch["left"], batch["right"], strict=True)):
-                x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+            for i, (left, right) in enumerate(zip(batch["set_a"], batch["set_b"], strict=True)):
+                x, y = np.frombuffer(left, np.uint32), np.frombuffer(right, np.uint32)
                 both = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
                 keep[i] = both * 100 >= (len(x) + len(y) - both) * percent
             yield batch.loc[keep, ["a", "b"]]
 
-    made = stored(docs.filter(picked.has(F.col("doc_id"))).mapInPandas(sets, "key long, shingles binary")
-                  .dropDuplicates(["key"]), "sets")
-    joined = (pairs.join(made.select(F.col("key").alias("b"), F.col("shingles").alias("right")), "b")
-              .join(made.select(F.col("key").alias("a"), F.col("shingles").alias("left")), "a"))
-    return stored(joined.select("a", "b", "left", "right").mapInPandas(compare, "a long, b long"), "similar")
+    joined = pairs.join(sets_of("b"), "b").join(sets_of("a"), "a").select("a", "b", "set_a", "set_b")
+    return stored(joined.mapInPandas(compare, "a long, b long").distinct(), "similar")
 
 
 def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -204,11 +209,14 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     profile = _profile(docs, width)
     sized = profile.filter("block < 0").select("doc_id", "size", "key")
     first_docs = stored(sized.filter("size > 0").groupBy("key").agg(F.min("doc_id").alias("first")), "first-docs")
-    entries = stored(_entries(docs, width, percent, _levels(profile)), "entries")
-    leads = (entries.groupBy("token", "subset")
-             .agg(F.min(F.struct(F.when(F.col("subset"), F.col("size")).otherwise(F.col("place")).alias("order"), "size", "place", "key")).alias("lead"),
-                  (F.min("key") < F.max("key")).alias("shared")).filter("shared").select("token", "subset", "lead"))
-    lists = stored(entries.join(leads, ["token", "subset"]).drop("shared"), "lists")
+    entries = _entries(docs, width, percent, _levels(profile))
+    # Subsets lead by size, list entries by place; most tokens stand alone and go here.
+    order = F.when(F.col("subset"), F.col("size")).otherwise(F.col("place"))
+    leads = (entries.groupBy("token").agg(F.min(F.struct(order.alias("order"), "key")).alias("first"), F.count("*").alias("n"))
+             .filter("n > 1").select("token", F.col("first.key").alias("first")))
+    lists = stored(entries.join(leads, "token"), "lists")
+    lead = lists.filter("key = first").groupBy("token").agg(F.min(F.struct("place", "size", "key")).alias("lead"))
+    lists = stored(lists.drop("first").join(lead, "token"), "led-lists")
     apart = F.col("key") != F.col("lead.key")
     subset_links = (lists.filter(F.col("subset") & apart & _similar(F.col("place"), F.col("size"), F.col("lead.size"), percent))
                     .select(F.col("lead.key").alias("a"), F.col("key").alias("b")))

@@ -33,6 +33,9 @@ from shoplens.llm.url_filter import bloom_level
 SLOT_BITS = 20
 LEVELS = 15
 
+#: 64-bit parts of a set's parity signature.
+PARITY = [f"parity_{i}" for i in range(8)]
+
 
 def least_overlap(size: int, percent: int) -> int:
     """Fewest shingles that a set of ``size`` shares with any similar set."""
@@ -68,21 +71,35 @@ def _set_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def _parities(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set, whether an odd number of its shingles falls on each of 512 places.
+
+    Only shingles that two sets do not share can make their signatures differ.
+    """
+    places = 64 * len(PARITY)
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    counts = np.bincount(owner * places + (values & np.uint64(places - 1)).astype(np.int64), minlength=(len(bounds) - 1) * places)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64).reshape(-1, len(PARITY))
+
+
 def _profile(docs: DataFrame, width: int) -> DataFrame:
-    """Size and key of each document's set; and, per task, shingle counts by slot."""
+    """Size, key and signature of each document's set; and, per task, shingle counts by slot."""
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << SLOT_BITS, np.uint32)
         for batch in batches:
             for start, end, values, bounds in _sets(batch, width):
                 counts += np.bincount((values >> np.uint64(64 - SLOT_BITS)).astype(np.intp), minlength=len(counts)).astype(np.uint32)
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[start:end].to_numpy(), "size": np.diff(bounds),
-                                    "key": _set_keys(values, bounds), "block": -1, "task": 0, "counts": None})
+                                    "key": _set_keys(values, bounds), "block": -1, "task": 0, "counts": None,
+                                    **dict(zip(PARITY, _parities(values, bounds).T, strict=True))})
         if counts.any():
             blocks = np.minimum(counts, 65535).astype(np.uint16).reshape(-1, 1 << 16)
             yield pd.DataFrame({"doc_id": None, "size": 0, "key": 0, "block": np.arange(len(blocks)),
-                                "task": int(counts.sum() % 256), "counts": [b.tobytes() for b in blocks]})
+                                "task": int(counts.sum() % 256), "counts": [b.tobytes() for b in blocks],
+                                **dict.fromkeys(PARITY, 0)})
 
-    return stored(docs.mapInPandas(profile, "doc_id long, size int, key long, block int, task int, counts binary"), "profile")
+    columns = "doc_id long, size int, key long, block int, task int, counts binary, " + ", ".join(f"{p} long" for p in PARITY)
+    return stored(docs.mapInPandas(profile, columns), "profile")
 
 
 def _levels(profile: DataFrame) -> np.ndarray:
@@ -157,6 +174,12 @@ def _similar(overlap: Column, size: Column, other: Column, percent: int) -> Colu
     return overlap * 100 >= (size + other - overlap) * percent
 
 
+def _near(x: str, y: str, percent: int) -> Column:
+    """False only if the signatures differ in more places than similar sets can."""
+    apart = sum(F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITY)
+    return apart * (100 + percent) <= (F.col(f"{x}.size") + F.col(f"{y}.size")) * (100 - percent)
+
+
 def _compare(pairs: DataFrame, docs: DataFrame, first_docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose sets really are similar.
 
@@ -165,7 +188,10 @@ def _compare(pairs: DataFrame, docs: DataFrame, first_docs: DataFrame, width: in
     halves of their hashes: of all pairs, only those one shingle short of the threshold
     could be misjudged, each with a chance far below one in a million at usual sizes.
     """
-    pairs = stored(pairs, "pairs")
+    marks = first_docs.select("key", F.struct("size", *PARITY).alias("mark"))
+    marked = (pairs.join(marks.select(F.col("key").alias("a"), F.col("mark").alias("x")), "a")
+              .join(marks.select(F.col("key").alias("b"), F.col("mark").alias("y")), "b"))
+    pairs = stored(marked.filter(_near("x", "y", percent)).select("a", "b"), "pairs")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -207,8 +233,10 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     """
     docs = docs.select("doc_id", "text")
     profile = _profile(docs, width)
-    sized = profile.filter("block < 0").select("doc_id", "size", "key")
-    first_docs = stored(sized.filter("size > 0").groupBy("key").agg(F.min("doc_id").alias("first")), "first-docs")
+    marked = profile.filter("block < 0")
+    sized = marked.select("doc_id", "size", "key")
+    first_docs = stored(marked.filter("size > 0").groupBy("key")
+                        .agg(F.min("doc_id").alias("first"), *(F.any_value(c).alias(c) for c in ("size", *PARITY))), "first-docs")
     entries = _entries(docs, width, percent, _levels(profile))
     # Subsets lead by size, list entries by place; most tokens stand alone and go here.
     order = F.when(F.col("subset"), F.col("size")).otherwise(F.col("place"))
@@ -235,9 +263,11 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
                .select("token", "own", F.coalesce("label", "key").alias("label")))
     grouped = stored(grouped, "grouped")
     open_lists = grouped.groupBy("token").agg((F.min("label") < F.max("label")).alias("open")).filter("open").select("token")
-    still = stored(grouped.join(open_lists, "token"), "open-lists")
+    marks = first_docs.select(F.col("key").alias("marked"), *PARITY)
+    still = stored(grouped.join(open_lists, "token").join(marks, F.col("own.key") == F.col("marked"))
+                   .select("token", "label", F.struct("own.*", *PARITY).alias("own")), "open-lists")
     x, y = (still.select("token", F.col("own").alias(n), F.col("label").alias(f"{n}_label")) for n in "xy")
-    rest = (x.join(y, "token").filter((F.col("x_label") < F.col("y_label")) & may_link("x", "y"))
+    rest = (x.join(y, "token").filter((F.col("x_label") < F.col("y_label")) & may_link("x", "y") & _near("x", "y", percent))
             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
     tried = to_leader.unionAll(to_leader.select("b", "a"))
     links = links.unionAll(_compare(rest.join(tried, ["a", "b"], "left_anti"), docs, first_docs, width, percent)).unionAll(subset_links)

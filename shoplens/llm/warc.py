@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: A record ends with two line breaks; the text writer puts them after every row.
 RECORD_END = "\r\n\r\n"
+#: Records go to the writer in frames of about this many characters.
+FRAME_CHARS = 4_000_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "record string, type string, target string, origin string, segment int, total long, refers_to string, digest string, block binary"
 PAGES = "record string, type string, url string, refers_to string, stated_digest string, payload_bytes long, payload_digest string, payload binary"
@@ -106,10 +108,17 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, se
     marked = rows.withColumn("key", key).join(first, "key", "left").select("page_id", "url", "html", "row", refers_to)
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ready, size = [], 0
         for batch in batches:
             for page_id, url, html, row, refers_to in batch.astype({"page_id": "Int64"}).itertuples(index=False):
                 name = f"urn:page:{'' if pd.isna(page_id) else page_id}:{row}"
-                yield pd.DataFrame({"value": list(page_records(html, url, name, refers_to, segment_chars, chunk_chars))})
+                for record in page_records(html, url, name, refers_to, segment_chars, chunk_chars):
+                    ready.append(record)
+                    size += len(record)
+                    if size > FRAME_CHARS:
+                        yield pd.DataFrame({"value": ready})
+                        ready, size = [], 0
+        yield pd.DataFrame({"value": ready}, dtype=object)
 
     (marked.mapInPandas(records, "value string").write.option("lineSep", RECORD_END)
      .option("maxRecordsPerFile", records_per_file).text(folder))

@@ -102,6 +102,17 @@ def lower_words(texts: Sequence[str | None]) -> Words:
     return words([t.lower() if t else t for t in texts], NOT_ALNUM)
 
 
+def all_lower_words(texts: Sequence[str | None]) -> Words:
+    """``lower_words`` of many texts at once, hashed batch by batch to save memory."""
+    parts = [lower_words(texts[start:end]) for start, end in batches_by_bytes(texts)] or [lower_words([])]
+    bytes_before = np.cumsum([0, *(len(p.data) for p in parts)])
+    words_before = np.cumsum([0, *(len(p.hashes) for p in parts)])
+    return Words(np.concatenate([p.data for p in parts]), np.concatenate([p.hashes for p in parts]),
+                 np.concatenate([p.begins + n for p, n in zip(parts, bytes_before[:-1], strict=True)]),
+                 np.concatenate([p.ends + n for p, n in zip(parts, bytes_before[:-1], strict=True)]),
+                 np.append(np.concatenate([p.bounds[:-1] + n for p, n in zip(parts, words_before[:-1], strict=True)]), words_before[-1]))
+
+
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ``size``-word shingles of each text: sorted hashes and text bounds.
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from shoplens.llm.samples import sample_texts
-from shoplens.llm.text_arrays import MIX_1, HashLookup, Words, batches_by_bytes, lower_words, mix
+from shoplens.llm.text_arrays import MIX_1, HashLookup, Words, all_lower_words, batches_by_bytes, lower_words, mix
 
 WINDOW, STRIDE = 32, 16
 HIDDEN, INPUTS = 8, 4
@@ -69,7 +69,7 @@ def learn_evidence(texts: Sequence[str], labels: np.ndarray, least: int = 3, tel
     standard error. What has fewer than ``least`` such contexts, or a weight below
     ``telling``, is left out.
     """
-    found = lower_words(texts)
+    found = all_lower_words(texts)
     label = np.repeat(labels, found.counts)
     before = np.concatenate([[np.uint64(0)], found.hashes])[:len(found.hashes)]
     hashes, weights = [np.zeros(1, np.uint64)], [np.zeros(1)]
@@ -205,7 +205,7 @@ def fit_toxicity(texts: Sequence[str], labels: Sequence[int], epochs: int = 20,
     rng = np.random.default_rng(seed)
     target = np.asarray(labels, dtype=np.float64)
     evidence = learn_evidence(texts, target)
-    found = lower_words(texts)
+    found = all_lower_words(texts)
     inputs = evidence.inputs(found)
     steps, real, owner = windows(found.counts, found.bounds)
     strength = (np.maximum(inputs[steps, 0], 0) * real).sum(1)

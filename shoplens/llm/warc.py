@@ -103,7 +103,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, se
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     first = (rows.filter(F.octet_length("html") >= min_revisit_bytes).groupBy(key)
              .agg(F.max(F.struct("page_id", "row")).alias("kept"), F.count("*").alias("n")).filter("n > 1").select("key", "kept"))
-    other = ~F.col("kept.page_id").eqNullSafe(F.col("page_id"))
+    other = F.col("kept.page_id").isNotNull() & ~F.col("kept.page_id").eqNullSafe(F.col("page_id"))
     refers_to = F.when(other, F.concat_ws(":", F.lit("urn:page"), "kept.page_id", "kept.row")).alias("refers_to")
     marked = rows.withColumn("key", key).join(first, "key", "left").select("page_id", "url", "html", "row", refers_to)
 

@@ -117,7 +117,7 @@ def revenue_concentration(customers: DataFrame, orders: DataFrame,
     for p in percents:
         revenue = F.coalesce(F.col(f"_top{p}"), F.lit(0)).cast(MONEY_SUM)
         share = F.when(F.coalesce(F.col("_grand"), F.lit(0)) != 0,
-                       (revenue / F.col("_grand")).cast("double"))
+                       revenue.cast("double") / F.col("_grand").cast("double"))
         rows.append(F.struct(F.lit(p).alias("top_percent"), top_size(p).alias("customers_in_top"),
                              revenue.alias("revenue_in_top"), share.alias("revenue_share")))
     return sums.select(F.inline(F.array(*rows))).orderBy("top_percent")

@@ -1,12 +1,8 @@
 """Customer identity resolution: records of one person linked through shared contacts.
 
-Records are linked when their normalised emails or their phones are equal;
-groups are the connected sets. Each contact value is a hub joined to its
-records, so a group is never expanded into all its pairs. Labels start as the
-record's own id and each round every record takes the smallest label found
-through any of its contacts, then the label its label holds (a shortcut that
-halves long chains), until no label changes. Every round's labels are
-checkpointed to the session's shared checkpoint folder to cut the lineage.
+Records are linked when their normalised emails or their phones are equal; groups are
+the connected sets. Every record of a contact is linked to the contact's smallest
+record only, so a group is never expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import normalized_key
-from shoplens.session import checkpoint_root
+from shoplens.operators.components import connected_components
 
 
 def contact_links(customers: DataFrame) -> DataFrame:
@@ -27,31 +23,13 @@ def contact_links(customers: DataFrame) -> DataFrame:
             .distinct())
 
 
-def resolve_identities(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def resolve_identities(customers: DataFrame) -> DataFrame:
     """One row per customer_id: group_id (smallest id in its group) and group_size."""
-    spark = customers.sparkSession
-    checkpoint_root(spark)
-    links = contact_links(customers).checkpoint()
-    labels = (customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-              .withColumn("label", F.col("customer_id"))).checkpoint()
-    for _ in range(max_rounds):
-        hub = (links.join(labels, "customer_id")
-               .groupBy("contact").agg(F.min("label").alias("hub_label")))
-        offer = (links.join(hub, "contact")
-                 .groupBy("customer_id").agg(F.min("hub_label").alias("offer")))
-        step = (labels.join(offer, "customer_id", "left")
-                .select("customer_id", F.col("label").alias("_old"),
-                        F.least("label", F.coalesce("offer", "label")).alias("label")))
-        via = step.select(F.col("customer_id").alias("label"), F.col("label").alias("_via"))
-        updated = (step.join(via, "label", "left")
-                   .select("customer_id", F.least("label", F.coalesce("_via", "label")).alias("label"), "_old")
-                   ).checkpoint()
-        moved = updated.where(F.col("label") < F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
-            .select("customer_id", F.col("label").alias("group_id"), "group_size"))
+    contacts = contact_links(customers)
+    first = contacts.groupBy("contact").agg(F.min("customer_id").alias("a"))
+    labels = connected_components(contacts.join(first, "contact").select("a", F.col("customer_id").alias("b")))
+    everyone = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    labelled = (everyone.join(labels.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+                .withColumn("label", F.coalesce("label", "customer_id")))
+    groups = labelled.groupBy("label").agg(F.min("customer_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return labelled.join(groups, "label").select("customer_id", "group_id", "group_size")

@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from shoplens.functions.dates import as_date, month_text
 from shoplens.functions.money import MONEY_SUM, money_sum
 from shoplens.functions.text import WORD_PATTERN
 from shoplens.operators.prepare import dated_current_orders, lines_once, reviews_once
+from shoplens.operators.ranking import with_position
+from shoplens.session import stored
 
 
 def labelled_reviews(reviews: DataFrame) -> DataFrame:
@@ -83,36 +85,51 @@ def customer_segments(customers: DataFrame, orders: DataFrame, as_of: dt.date |
                                         "recency_days", "frequency", "monetary")
 
 
+def _dense_ids(ratings: DataFrame, column: str) -> DataFrame:
+    """Whole numbers from 0 for the distinct ids in ``column``, as ALS needs them."""
+    return with_position(ratings.select(column).distinct(), [F.col(column)], f"{column}_number")
+
+
 def product_recommendations(reviews: DataFrame, products: DataFrame, n: int = 10, rank: int = 10,
-                            seed: int = 42) -> DataFrame:
+                            tastes: int = 50, seed: int = 42) -> DataFrame:
     """Up to ``n`` catalogue products per reviewing customer that they have not reviewed.
 
-    ALS is fitted on each customer's mean in-range rating per product. Each
-    customer is asked for ``n`` plus the largest number of products any customer
-    reviewed, so after removing reviewed products at least ``n`` remain whenever
-    the catalogue allows.
+    ALS learns factors from each customer's mean in-range rating per product.
+    Customers of similar factors form ``tastes`` groups, and the catalogue is ranked
+    once per group, so customers are never scored against all products. Each takes
+    the first products of its group's ranking that it has not reviewed; looking at
+    ``n`` more places than it has reviews always finds them.
     """
     known = products.select("product_id")
-    ratings = (reviews_once(reviews, "customer_id", "product_id", "rating")
-               .where(F.col("rating").between(1, 5))
-               .join(known, "product_id", "left_semi")
-               .groupBy("customer_id", "product_id").agg(F.avg("rating").alias("rating")))
-    int_range = F.col("customer_id").between(0, 2**31 - 1) & F.col("product_id").between(0, 2**31 - 1)
-    ratings = ratings.where(int_range).select(F.col("customer_id").cast("int"),
-                                              F.col("product_id").cast("int"), "rating")
-    most_reviewed = ratings.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
-    als = ALS(userCol="customer_id", itemCol="product_id", ratingCol="rating", rank=rank, maxIter=10,
-              regParam=0.1, coldStartStrategy="drop", nonnegative=True, seed=seed)
-    model = als.fit(ratings)
-    recs = (model.recommendForAllUsers(n + most_reviewed)
-            .select("customer_id", F.posexplode("recommendations").alias("pos", "rec"))
-            .select("customer_id", "pos", F.col("rec.product_id").alias("product_id"),
-                    F.col("rec.rating").cast("double").alias("score")))
-    unseen = recs.join(ratings.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
-    w = Window.partitionBy("customer_id").orderBy("pos")
+    ratings = stored(reviews_once(reviews, "customer_id", "product_id", "rating")
+                     .where(F.col("rating").between(1, 5))
+                     .join(known, "product_id", "left_semi")
+                     .groupBy("customer_id", "product_id").agg(F.avg("rating").alias("rating")), "ratings")
+    customers, items = _dense_ids(ratings, "customer_id"), _dense_ids(ratings, "product_id")
+    numbered = (ratings.join(customers, "customer_id").join(items, "product_id")
+                .select(F.col("customer_id_number").cast("int").alias("user"),
+                        F.col("product_id_number").cast("int").alias("item"), "rating"))
+    model = ALS(userCol="user", itemCol="item", ratingCol="rating", rank=rank, maxIter=10,
+                regParam=0.1, coldStartStrategy="drop", nonnegative=True, seed=seed).fit(numbered)
+    users = model.userFactors.select("id", array_to_vector("features").alias("features"))
+    groups = KMeans(k=tastes, seed=seed, predictionCol="taste").fit(users)
+    centres = F.array(*(F.array(*(F.lit(float(x)) for x in centre)) for centre in groups.clusterCenters()))
+    scores = (model.itemFactors.select(F.col("id").alias("product_id_number"), "features", F.posexplode(centres).alias("taste", "centre"))
+              .join(items, "product_id_number")
+              .select("taste", "product_id", F.aggregate(F.zip_with("features", "centre", lambda x, y: x * y),
+                                                         F.lit(0.0), lambda s, x: s + x).alias("score")))
+    best_first = Window.partitionBy("taste").orderBy(F.col("score").desc(), "product_id")
+    ranking = scores.withColumn("place", F.row_number().over(best_first))
+    reviewed = ratings.groupBy("customer_id").agg(F.count(F.lit(1)).cast("int").alias("reviewed"))
+    places = (groups.transform(users).select(F.col("id").alias("customer_id_number"), "taste")
+              .join(customers, "customer_id_number").join(reviewed, "customer_id")
+              .select("customer_id", "taste", F.explode(F.sequence(F.lit(1), F.col("reviewed") + n)).alias("place")))
+    unseen = (places.join(ranking, ["taste", "place"])
+              .join(ratings.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti"))
+    w = Window.partitionBy("customer_id").orderBy("place")
     return (unseen.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= n)
-            .select(F.col("customer_id").cast("bigint"), "rank", F.col("product_id").cast("bigint"), "score"))
+            .select("customer_id", "rank", "product_id", "score"))
 
 
 def category_revenue_forecast(order_items: DataFrame, products: DataFrame, orders: DataFrame,

@@ -89,19 +89,21 @@ def top_products_per_category(performance: DataFrame, k: int = 3) -> DataFrame:
             .select("category", "rank", "product_id", "product_name", "total_revenue", "units_sold"))
 
 
-def _catalogue_lines(order_items: DataFrame, products: DataFrame, *product_columns: str) -> DataFrame:
-    return (lines_once(order_items, "order_id", "product_id", "quantity", "subtotal")
-            .join(products.select("product_id", *product_columns), "product_id"))
+def _product_sales(order_items: DataFrame) -> DataFrame:
+    """Revenue, units and lines per product, summed before any join with the catalogue."""
+    return (lines_once(order_items, "product_id", "quantity", "subtotal").groupBy("product_id")
+            .agg(money_sum("subtotal").alias("revenue"), F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")))
 
 
 def supplier_revenue(products: DataFrame, order_items: DataFrame) -> DataFrame:
     """True line revenue, units, products sold and orders per supplier (null is a group)."""
-    return (_catalogue_lines(order_items, products, "supplier")
-            .groupBy("supplier")
-            .agg(money_sum("subtotal").alias("total_revenue"),
-                 F.sum("quantity").cast("bigint").alias("units"),
-                 F.countDistinct("product_id").alias("products_sold"),
-                 F.countDistinct("order_id").alias("orders_count"))
+    suppliers = products.select("product_id", "supplier")
+    sales = (_product_sales(order_items).join(suppliers, "product_id").groupBy("supplier")
+             .agg(F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"), F.sum("units").cast("bigint").alias("units"),
+                  F.count(F.lit(1)).alias("products_sold")))
+    ordered = (order_items.select("order_id", "product_id").distinct().join(suppliers, "product_id")
+               .groupBy(F.col("supplier").alias("_supplier")).agg(F.countDistinct("order_id").alias("orders_count")))
+    return (sales.join(ordered, F.col("supplier").eqNullSafe(F.col("_supplier"))).drop("_supplier")
             .orderBy(F.col("total_revenue").desc(), F.col("supplier").asc_nulls_first()))
 
 
@@ -137,12 +139,12 @@ def price_band_revenue(products: DataFrame, order_items: DataFrame) -> DataFrame
         band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
         order = F.when(cond, F.lit(i)) if order is None else order.when(cond, F.lit(i))
     banded = products.select("product_id", band.alias("price_band"), order.alias("_band_order"))
-    return (_catalogue_lines(order_items, banded, "price_band", "_band_order")
+    return (_product_sales(order_items).join(banded, "product_id")
             .groupBy("price_band", "_band_order")
-            .agg(money_sum("subtotal").alias("total_revenue"),
-                 F.sum("quantity").cast("bigint").alias("units"),
-                 F.countDistinct("product_id").alias("products_sold"),
-                 F.count(F.lit(1)).alias("lines"))
+            .agg(F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
+                 F.sum("units").cast("bigint").alias("units"),
+                 F.count(F.lit(1)).alias("products_sold"),
+                 F.sum("lines").alias("lines"))
             .orderBy(F.col("_band_order").asc_nulls_last())
             .drop("_band_order"))
 

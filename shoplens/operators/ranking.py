@@ -6,9 +6,9 @@ key is split over several partitions by the later keys), sorted within each
 partition and numbered locally; per-partition counts, at most one row per
 partition, give each partition its offset.
 
-Numbering is deterministic: range bounds come from seeded sampling of the same
-input and the order is total, so a recomputed partition (after a lost executor)
-gets the same rows in the same order and therefore the same positions.
+Two range partitionings of the same rows may sample different bounds, so the
+numbered rows are written once to the shared checkpoint folder; positions and
+offsets both come from there.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import stored
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -25,15 +27,16 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
                   num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order``.
 
-    ``order`` must be a total order (end it with a unique key) so positions are
-    deterministic when a stage is recomputed.
+    ``order`` must be a total order (end it with a unique key), so that positions
+    are the same in every run.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-              .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    tagged = stored(ranged.withColumn("_mid", F.monotonically_increasing_id())
+                    .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+                    .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
+                    .drop("_mid"), "positions")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition, so this window and the broadcast stay small.
     offsets = counts.select(
@@ -42,7 +45,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
          - F.col("_n")).alias("_offset"))
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + F.col("_local"))
-            .drop("_mid", "_part", "_local", "_offset"))
+            .drop("_part", "_local", "_offset"))
 
 
 def with_even_groups(df: DataFrame, order: Sequence[Column], groups: int, name: str,

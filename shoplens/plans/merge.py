@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 
 from shoplens.functions.money import MONEY_SUM
 from shoplens.operators import orders as O
-from shoplens.session import new_work_dir
+from shoplens.session import MISSING, new_work_dir
 
 
 def merge_order_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -50,7 +50,9 @@ def apply_monthly_changes(spark: SparkSession, store_dir: str, changes: DataFram
         F.sum("orders_change").alias("d_orders"))
     try:
         current = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in MISSING:
+            raise
         current = spark.createDataFrame(
             [], f"revenue decimal(28,2), amounts bigint, orders_count bigint, month string")
     merged = (touched.join(current, "month", "left")

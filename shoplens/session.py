@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark's error conditions for a table of which nothing has been written.
+MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def build_session(master: str = "local[*]", app_name: str = "shoplens",
                   shuffle_partitions: int | None = None) -> SparkSession:

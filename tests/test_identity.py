@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from shoplens.operators.identity import resolve_identities
 from tests.fixture import CUSTOMERS
 
@@ -23,14 +25,16 @@ def test_transitive_links_and_normalised_emails(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1), 6: (6, 1)}
 
 
-def test_long_chain_converges_in_few_rounds(spark):
-    # Made-up records: even records share a phone with the next record, odd ones an email,
-    # so records 0..63 form one chain; records 100.. pair up through phones only.
-    rows = [(i, "N", "N", f"e{(i + 1) // 2}@example.test", f"p{i // 2}", None, None, None, None, None)
-            for i in range(64)]
-    rows += [(100 + i, "M", "M", f"m{i}@example.test", f"q{i // 2}", None, None, None, None, None)
+def test_long_chain_in_random_order_resolves(spark):
+    # Made-up records: a chain of 1024 in random id order, each sharing an email or a phone
+    # with the next; records from 5000 on pair up through phones only.
+    ids = list(range(1024))
+    random.Random(3).shuffle(ids)
+    rows = [(i, "N", "N", f"e{(k + 1) // 2}@example.test", f"p{k // 2}", None, None, None, None, None)
+            for k, i in enumerate(ids)]
+    rows += [(5000 + i, "M", "M", f"m{i}@example.test", f"q{i // 2}", None, None, None, None, None)
              for i in range(64)]
     got = {r.customer_id: (r.group_id, r.group_size)
-           for r in resolve_identities(spark.createDataFrame(rows, CUSTOMERS), max_rounds=20).collect()}
-    assert got[63] == (0, 64) and got[0] == (0, 64)
-    assert got[101] == (100, 2) and got[163] == (162, 2)
+           for r in resolve_identities(spark.createDataFrame(rows, CUSTOMERS)).collect()}
+    assert all(got[i] == (0, 1024) for i in range(1024))
+    assert got[5001] == (5000, 2) and got[5063] == (5062, 2)

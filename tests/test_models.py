@@ -52,6 +52,17 @@ def test_recommendations_are_unreviewed_catalogue_products(spark, tables):
     assert per and all(r.n == r.r <= 10 for r in per)
 
 
+def test_large_ids_get_recommendations(spark, tables):
+    far = 2**40
+    moved = tables.reviews.withColumn("customer_id", F.col("customer_id") + far).withColumn("product_id", F.col("product_id") + far)
+    catalogue = tables.products.withColumn("product_id", F.col("product_id") + far)
+    recs = ml.product_recommendations(moved, catalogue, n=5)
+    reviewers = (moved.where("rating between 1 and 5").join(catalogue.select("product_id"), "product_id", "left_semi")
+                 .select("customer_id").distinct().count())
+    assert recs.select("customer_id").distinct().count() == reviewers
+    assert recs.groupBy("customer_id").count().where("count <> 5").isEmpty()
+
+
 def test_segments_cover_every_ordering_customer_once(spark, tables):
     seg = ml.customer_segments(tables.customers, tables.orders, AS_OF, k=4)
     base = ml.rfm_features(tables.customers, tables.orders, AS_OF)

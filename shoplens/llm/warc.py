@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A record ends with two line breaks; the text writer puts them after every row.
@@ -201,6 +201,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return single.unionByName(joined).mapInPandas(decode, PAGES)
 
 
-def page_number(record: str) -> F.Column:
+def page_number(record: str) -> Column:
     """The page_id inside a record identifier; null if the page had none."""
     return F.nullif(F.split_part(record, F.lit(":"), F.lit(3)), F.lit("")).cast("long")

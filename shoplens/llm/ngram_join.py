@@ -238,10 +238,10 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     first_docs = stored(marked.filter("size > 0").groupBy("key")
                         .agg(F.min("doc_id").alias("first"), *(F.any_value(c).alias(c) for c in ("size", *PARITY))), "first-docs")
     entries = _entries(docs, width, percent, _levels(profile))
-    # Subsets lead by size, list entries by place; most tokens stand alone and go here.
+    # Subsets lead by size, list entries by place; tokens of one set only, and its copies, go here.
     order = F.when(F.col("subset"), F.col("size")).otherwise(F.col("place"))
-    leads = (entries.groupBy("token").agg(F.min(F.struct(order.alias("order"), "key")).alias("first"), F.count("*").alias("n"))
-             .filter("n > 1").select("token", F.col("first.key").alias("first")))
+    leads = (entries.groupBy("token").agg(F.min(F.struct(order.alias("order"), "key")).alias("first"), (F.min("key") < F.max("key")).alias("shared"))
+             .filter("shared").select("token", F.col("first.key").alias("first")))
     lists = stored(entries.join(leads, "token"), "lists")
     lead = lists.filter("key = first").groupBy("token").agg(F.min(F.struct("place", "size", "key")).alias("lead"))
     lists = stored(lists.drop("first").join(lead, "token"), "led-lists")

@@ -14,12 +14,13 @@ one leader; only members that stay apart after that are paired with each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ LEVELS = 15
 
 #: 64-bit parts of a set's parity signature.
 PARITY = [f"parity_{i}" for i in range(8)]
+#: The same signature folded to half its length, which is what list entries carry.
+FOLDED = PARITY[:4]
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -43,7 +46,7 @@ def least_overlap(size: int, percent: int) -> int:
 
 
 def subset_count(size: int, percent: int) -> int:
-    return sum(comb(size, gone) for gone in range(size - least_overlap(size, percent) + 1))
+    return sum(math.comb(size, gone) for gone in range(size - least_overlap(size, percent) + 1))
 
 
 def list_boundary(percent: int) -> int:
@@ -95,7 +98,7 @@ def _profile(docs: DataFrame, width: int) -> DataFrame:
         if counts.any():
             blocks = np.minimum(counts, 65535).astype(np.uint16).reshape(-1, 1 << 16)
             yield pd.DataFrame({"doc_id": None, "size": 0, "key": 0, "block": np.arange(len(blocks)),
-                                "task": int(counts.sum() % 256), "counts": [b.tobytes() for b in blocks],
+                                "task": TaskContext.get().partitionId(), "counts": [b.tobytes() for b in blocks],
                                 **dict.fromkeys(PARITY, 0)})
 
     columns = "doc_id long, size int, key long, block int, task int, counts binary, " + ", ".join(f"{p} long" for p in PARITY)
@@ -105,14 +108,16 @@ def _profile(docs: DataFrame, width: int) -> DataFrame:
 def _levels(profile: DataFrame) -> np.ndarray:
     """A level from 0, rare, to LEVELS for each slot; a megabyte for any corpus.
 
-    Tasks' counts are added up in two steps, so that no task gets those of all others.
+    Tasks' counts are added up in two steps, so that no task gets those of all others:
+    each step adds about as many as the square root of their number.
     """
     def add(part: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(c, np.uint16 if len(c) == 1 << 17 else np.uint64).astype(np.uint64) for c in part["counts"])
         return pd.DataFrame({"block": part["block"].iloc[:1], "counts": [total.tobytes()]})
 
     rows = profile.filter("block >= 0").select("block", "task", "counts")
-    halfway = rows.groupBy("block", "task").applyInPandas(add, "block int, counts binary")
+    groups = math.isqrt(rows.filter("block = 0").count()) + 1
+    halfway = rows.groupBy("block", (F.col("task") % groups).alias("task")).applyInPandas(add, "block int, counts binary")
     blocks = halfway.groupBy("block").applyInPandas(add, "block int, counts binary").collect()
     if not blocks:
         return np.zeros(1 << SLOT_BITS, np.uint64)
@@ -174,9 +179,9 @@ def _similar(overlap: Column, size: Column, other: Column, percent: int) -> Colu
     return overlap * 100 >= (size + other - overlap) * percent
 
 
-def _near(x: str, y: str, percent: int) -> Column:
+def _near(x: str, y: str, percent: int, parts: list[str] = PARITY) -> Column:
     """False only if the signatures differ in more places than similar sets can."""
-    apart = sum(F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITY)
+    apart = sum(F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in parts)
     return apart * (100 + percent) <= (F.col(f"{x}.size") + F.col(f"{y}.size")) * (100 - percent)
 
 
@@ -238,13 +243,14 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     first_docs = stored(marked.filter("size > 0").groupBy("key")
                         .agg(F.min("doc_id").alias("first"), *(F.any_value(c).alias(c) for c in ("size", *PARITY))), "first-docs")
     entries = _entries(docs, width, percent, _levels(profile))
-    # Subsets lead by size, list entries by place; tokens of one set only, and its copies, go here.
+    # Most tokens belong to one set and its copies alone; they link nothing and go here.
+    shared = (entries.groupBy("token").agg((F.min("key") < F.max("key")).alias("shared"))
+              .filter("shared").select("token"))
+    lists = stored(entries.join(shared, "token"), "lists")
+    # Subsets lead by size, list entries by place.
     order = F.when(F.col("subset"), F.col("size")).otherwise(F.col("place"))
-    leads = (entries.groupBy("token").agg(F.min(F.struct(order.alias("order"), "key")).alias("first"), (F.min("key") < F.max("key")).alias("shared"))
-             .filter("shared").select("token", F.col("first.key").alias("first")))
-    lists = stored(entries.join(leads, "token"), "lists")
-    lead = lists.filter("key = first").groupBy("token").agg(F.min(F.struct("place", "size", "key")).alias("lead"))
-    lists = stored(lists.drop("first").join(lead, "token"), "led-lists")
+    lead = lists.groupBy("token").agg(F.min(F.struct(order.alias("order"), "place", "size", "key")).alias("lead"))
+    lists = stored(lists.join(lead.withColumn("lead", F.col("lead").dropFields("order")), "token"), "led-lists")
     apart = F.col("key") != F.col("lead.key")
     subset_links = (lists.filter(F.col("subset") & apart & _similar(F.col("place"), F.col("size"), F.col("lead.size"), percent))
                     .select(F.col("lead.key").alias("a"), F.col("key").alias("b")))
@@ -263,11 +269,12 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
                .select("token", "own", F.coalesce("label", "key").alias("label")))
     grouped = stored(grouped, "grouped")
     open_lists = grouped.groupBy("token").agg((F.min("label") < F.max("label")).alias("open")).filter("open").select("token")
-    marks = first_docs.select(F.col("key").alias("marked"), *PARITY)
+    folded = [F.col(p).bitwiseXOR(F.col(q)).alias(p) for p, q in zip(FOLDED, PARITY[4:], strict=True)]
+    marks = first_docs.select(F.col("key").alias("marked"), *folded)
     still = stored(grouped.join(open_lists, "token").join(marks, F.col("own.key") == F.col("marked"))
-                   .select("token", "label", F.struct("own.*", *PARITY).alias("own")), "open-lists")
+                   .select("token", "label", F.struct("own.*", *FOLDED).alias("own")), "open-lists")
     x, y = (still.select("token", F.col("own").alias(n), F.col("label").alias(f"{n}_label")) for n in "xy")
-    rest = (x.join(y, "token").filter((F.col("x_label") < F.col("y_label")) & may_link("x", "y") & _near("x", "y", percent))
+    rest = (x.join(y, "token").filter((F.col("x_label") < F.col("y_label")) & may_link("x", "y") & _near("x", "y", percent, FOLDED))
             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
     tried = to_leader.unionAll(to_leader.select("b", "a"))
     links = links.unionAll(_compare(rest.join(tried, ["a", "b"], "left_anti"), docs, first_docs, width, percent)).unionAll(subset_links)

@@ -192,37 +192,48 @@ def _compare(pairs: DataFrame, docs: DataFrame, first_docs: DataFrame, width: in
     of bounded size picks out; its errors only cost time. Shingles travel as the upper
     halves of their hashes: of all pairs, only those one shingle short of the threshold
     could be misjudged, each with a chance far below one in a million at usual sizes.
+
+    Sets are large beside their pairs, so a slice of all hash values is compared first:
+    sets that differ too much within the slice cannot be similar as a whole. Unrelated
+    sets differ there twice as much as similar ones may in all.
     """
     marks = first_docs.select("key", F.struct("size", *PARITY).alias("mark"))
     marked = (pairs.join(marks.select(F.col("key").alias("a"), F.col("mark").alias("x")), "a")
               .join(marks.select(F.col("key").alias("b"), F.col("mark").alias("y")), "b"))
     pairs = stored(marked.filter(_near("x", "y", percent)).select("a", "b"), "pairs")
+    part = min(1.0, 2 * (100 - percent) / (100 + percent))
+    if part < 1:
+        pairs = _compare_slice(pairs, docs, first_docs, width, percent, part)
+    return _compare_slice(pairs, docs, first_docs, width, percent, 1.0)
+
 
+def _compare_slice(pairs: DataFrame, docs: DataFrame, first_docs: DataFrame, width: int, percent: int, part: float) -> DataFrame:
+    """The pairs that differ by no more than similar sets can in this part of all hashes."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, _, values, bounds in _sets(batch, width):
                 upper = (values >> np.uint64(32)).astype(np.uint32)
-                yield pd.DataFrame({"key": _set_keys(values, bounds), "shingles": [
-                    upper[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]}
-                    ).drop_duplicates("key")
+                own = (upper[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
+                yield pd.DataFrame({"key": _set_keys(values, bounds), "size": np.diff(bounds),
+                                    "shingles": [u[u < part * 2**32].tobytes() for u in own]}).drop_duplicates("key")
 
     def sets_of(side: str) -> DataFrame:
         concerned = stored(pairs.select(F.col(side).alias("key")).distinct().join(first_docs, "key")
                            .select(F.col("first").alias("key")), "concerned")
         picked = bloom_level(concerned, 64 * max(1, min(1 << 21, concerned.count() // 4)), 0, 4)
-        return (docs.filter(picked.has(F.col("doc_id"))).mapInPandas(sets, "key long, shingles binary")
-                .select(F.col("key").alias(side), F.col("shingles").alias(f"set_{side}")))
+        return (docs.filter(picked.has(F.col("doc_id"))).mapInPandas(sets, "key long, size long, shingles binary")
+                .select(F.col("key").alias(side), F.col("size").alias(f"size_{side}"), F.col("shingles").alias(f"set_{side}")))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = np.zeros(len(batch), bool)
+            keep, sizes = np.zeros(len(batch), bool), (batch["size_a"] + batch["size_b"]).tolist()
             for i, (left, right) in enumerate(zip(batch["set_a"], batch["set_b"], strict=True)):
                 x, y = np.frombuffer(left, np.uint32), np.frombuffer(right, np.uint32)
-                both = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
-                keep[i] = both * 100 >= (len(x) + len(y) - both) * percent
+                both = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum()) if len(x) else 0
+                keep[i] = (len(x) + len(y) - 2 * both) * (100 + percent) <= sizes[i] * (100 - percent)
             yield batch.loc[keep, ["a", "b"]]
 
-    joined = pairs.join(sets_of("b"), "b").join(sets_of("a"), "a").select("a", "b", "set_a", "set_b")
+    joined = pairs.join(sets_of("b"), "b").join(sets_of("a"), "a").select("a", "b", "size_a", "size_b", "set_a", "set_b")
     return stored(joined.mapInPandas(compare, "a long, b long").distinct(), "similar")
 
 

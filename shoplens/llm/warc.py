@@ -10,6 +10,7 @@ names the response.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -95,8 +96,9 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, se
     Of the rows whose payloads are equal and have at least ``min_revisit_bytes`` bytes,
     the one with the largest page_id is the response and the others revisit it; rows
     that repeat that page_id are responses too. A null html is an empty payload; a null
-    page_id is never referred to while another row has the payload. Files hold at most
-    ``records_per_file`` records, so a reader's memory has a bound.
+    page_id is never referred to while another row has the payload. Files are compressed
+    with gzip and hold at most ``records_per_file`` records, so a reader's memory has a
+    bound.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     key = F.sha1(F.encode("html", "utf-8")).alias("key")
@@ -120,12 +122,17 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, se
                         ready, size = [], 0
         yield pd.DataFrame({"value": ready}, dtype=object)
 
-    (marked.mapInPandas(records, "value string").write.option("lineSep", RECORD_END)
+    (marked.mapInPandas(records, "value string").write.option("lineSep", RECORD_END).option("compression", "gzip")
      .option("maxRecordsPerFile", records_per_file).text(folder))
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of each record of one archive."""
+    """Header fields (names in lower case) and block of each record of one archive.
+
+    The archive may be plain or compressed with gzip, whole or record by record.
+    """
+    if archive.startswith(b"\x1f\x8b"):
+        archive = gzip.decompress(archive)
     at = 0
     while at < len(archive):
         head_end = archive.index(b"\r\n\r\n", at)

@@ -23,6 +23,7 @@ from shoplens.operators import orders as O
 from shoplens.operators import products as P
 from shoplens.operators import text as W
 from shoplens.operators import timeseries as TS
+from shoplens.operators import versions as V
 from shoplens.sources.tables import Tables
 
 # The natural reporting date of the shop export: the day after its last order day.
@@ -546,3 +547,38 @@ def monthly_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame
 def supplier_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return P.supplier_rating_summary(t.reviews, t.products)
+
+
+# --- order history, profiles and rewritten tables -----------------------------
+
+def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.order_version_history(_t(spark, tables_dir).orders)
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.revenue_restatements(_t(spark, tables_dir).orders)
+
+
+def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.operators import profile
+    return profile.profile_tables(_t(spark, tables_dir).by_name())
+
+
+def sales_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.plans import warehouse
+    return warehouse.sales_fact_table(spark, _t(spark, tables_dir))
+
+
+def merge_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.plans import warehouse
+    return warehouse.merge_duplicate_customers(spark, _t(spark, tables_dir))
+
+
+def erase_inactive_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.plans import warehouse
+    return warehouse.erase_inactive_customers(spark, _t(spark, tables_dir), REPORT_DATE, 12)
+
+
+def refresh_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.plans import warehouse
+    return warehouse.refresh_sales_report(spark, _t(spark, tables_dir), REPORT_DATE)

@@ -130,5 +130,6 @@ def refresh_sales_report(spark: SparkSession, tables: Tables, as_of: dt.date, ou
     analyze_and_export(spark, good, as_of, f"{out}/results")
     header = M.executive_kpis(A.monthly_sales(good.orders, as_of, 12), A.top_customers(good.customers, good.orders),
                               A.product_performance(good.products, good.order_items, good.reviews), good.customers)
-    counts = spark.read.parquet(f"{out}/counts").agg(F.sum("accepted").alias("accepted_rows"), F.sum("quarantined").alias("quarantined_rows"))
-    return counts.join(header, how="cross")
+    counts = spark.read.parquet(f"{out}/counts")
+    total = lambda column: counts.agg(F.sum(column)).scalar().alias(f"{column}_rows")
+    return header.select(total("accepted"), total("quarantined"), "*")

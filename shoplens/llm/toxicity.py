@@ -2,15 +2,17 @@
 
 The network reads windows of words that overlap by half and pools its states by
 attention. A word enters as two kinds of evidence learned from labelled texts: how
-strongly the word itself marks toxic texts, and how strongly the characters that it
-begins with do, which also covers compounds and endings never seen before. A document
-scores as its worst window.
+strongly the word itself marks toxic texts, and how strongly the runs of characters at
+all of its positions do, which also covers compounds, prefixes and endings never seen
+before. Long words, such as sentences in scripts without spaces, are read in overlapping
+pieces. A document scores as its worst window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,26 +23,46 @@ from shoplens.llm.text_arrays import MIX_1, HashLookup, Words, all_lower_words,
 
 WINDOW, STRIDE = 32, 16
 HIDDEN, INPUTS = 8, 4
-#: Numbers of bytes at a word's beginning that are weighed besides the word itself.
-BEGINNINGS = (4, 5, 6, 7, 8)
-
-
-def word_marks(found: Words) -> np.ndarray:
-    """Hashes of each word and of its beginnings, one row per kind; 0 where a word is
-    no longer than the beginning."""
-    marks = np.zeros((1 + len(BEGINNINGS), len(found.hashes)), np.uint64)
-    marks[0] = found.hashes
-    size, rolled = found.ends - found.begins, np.zeros(len(found.hashes), np.uint64)
-    for place in range(max(BEGINNINGS)):
-        rolled = rolled * MIX_1 + found.data[np.minimum(found.begins + place, len(found.data) - 1)] + np.uint64(1)
-        if place + 1 in BEGINNINGS:
-            marks[BEGINNINGS.index(place + 1) + 1] = np.where(size > place + 1, mix(rolled), 0)
-    return marks
+#: Sizes in bytes of the runs of characters that are weighed besides the word itself.
+RUNS = (4, 6, 9, 12)
+#: Longer words are cut into pieces that start this many bytes apart and overlap by the
+#: longest run, so that every run is whole in one of them.
+PIECE = 24
+
+
+def cut_long(found: Words) -> Words:
+    """The same words with the pieces of each long word in its place."""
+    size = found.ends - found.begins
+    each = np.maximum(1, -(-(size - max(RUNS)) // PIECE))
+    first = np.cumsum([0, *each])
+    owner = np.repeat(np.arange(len(size)), each)
+    place = np.arange(len(owner)) - first[owner]
+    begins, hashes = found.begins[owner] + place * PIECE, found.hashes[owner]
+    return Words(found.data, np.where(place > 0, mix(hashes + place.astype(np.uint64)), hashes), begins,
+                 np.minimum(begins + PIECE + max(RUNS), found.ends[owner]), first[found.bounds])
+
+
+def runs(found: Words, which: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size, the runs of whole characters of the words ``which``: the place in
+    ``which`` and the hash of every run."""
+    size = (found.ends - found.begins)[which]
+    owner = np.repeat(np.arange(len(which)), size)
+    at = np.arange(len(owner)) + np.repeat(found.begins[which] - np.cumsum(size) + size, size)
+    edge = (found.data & 0xC0) != 0x80
+    owner, at = owner[edge[at]], at[edge[at]]
+    room, rolled = found.ends[which][owner] - at, np.zeros(len(at), np.uint64)
+    for length in range(1, max(RUNS) + 1):
+        fits = room >= length
+        owner, at, room, rolled = owner[fits], at[fits], room[fits], rolled[fits]
+        rolled = rolled * MIX_1 + found.data[at + length - 1] + np.uint64(1)
+        if length in RUNS:
+            whole = edge[at + length]
+            yield owner[whole], mix(rolled[whole])
 
 
 @dataclass
 class Evidence:
-    """Hashes of telling words and beginnings in ascending order, with their weights."""
+    """Hashes of telling words and runs in ascending order, with their weights."""
 
     hashes: np.ndarray
     weights: np.ndarray
@@ -48,39 +70,46 @@ class Evidence:
     def __post_init__(self) -> None:
         self.lookup = HashLookup(self.hashes)
 
-    def weigh(self, marks: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(marks), np.float32)
-        which, at = self.lookup.find(marks)
-        out[which] = self.weights[at]
-        return out
-
     def inputs(self, found: Words) -> np.ndarray:
-        """For every word: its own weight, and the highest, lowest and mean weight of its beginnings."""
-        own, *begins = (self.weigh(marks) for marks in word_marks(found))
-        begins = np.stack(begins)
-        return np.stack([own, begins.max(0), begins.min(0), begins.mean(0)], 1)
+        """For every word: its own weight, and the highest, lowest and mean weight of its telling runs."""
+        _, which, back = np.unique(found.hashes, return_index=True, return_inverse=True)
+        out, count = np.zeros((len(which), INPUTS), np.float32), np.ones(len(which), np.float32)
+        word, at = self.lookup.find(found.hashes[which])
+        out[word, 0] = self.weights[at]
+        for owner, hashes in runs(found, which):
+            run, at = self.lookup.find(hashes)
+            owner, weights = owner[run], self.weights[at]
+            np.maximum.at(out[:, 1], owner, weights)
+            np.minimum.at(out[:, 2], owner, weights)
+            out[:, 3] += np.bincount(owner, weights, len(which))
+            count += np.bincount(owner, minlength=len(which))
+        out[:, 3] /= np.maximum(1, count - 1)
+        return out[back]
 
 
 def learn_evidence(texts: Sequence[str], labels: np.ndarray, least: int = 3, telling: float = 0.1) -> Evidence:
-    """Weigh words and beginnings by their log-odds of standing in a toxic text.
+    """Weigh words and runs of characters by their log-odds of standing in a toxic text.
 
     Each counts once for each different word before it, so that a passage copied into
     many texts weighs no more than one text. Log-odds are drawn towards 0 by their
     standard error. What has fewer than ``least`` such contexts, or a weight below
     ``telling``, is left out.
     """
-    found = all_lower_words(texts)
+    found = cut_long(all_lower_words(texts))
     label = np.repeat(labels, found.counts)
     before = np.concatenate([[np.uint64(0)], found.hashes])[:len(found.hashes)]
+    pairs = mix(found.hashes * np.uint64(3) + before) * np.uint64(2) + label.astype(np.uint64)
+    once = np.unique(pairs, return_index=True)[1]
+    _, which, back = np.unique(found.hashes[once], return_index=True, return_inverse=True)
+    which, word_toxic, word_all = once[which], np.bincount(back, label[once]), np.bincount(back)
     hashes, weights = [np.zeros(1, np.uint64)], [np.zeros(1)]
-    for marks in word_marks(found):
-        real = np.flatnonzero(marks)
-        pairs = mix(marks[real] * np.uint64(3) + before[real]) * np.uint64(2) + label[real].astype(np.uint64)
-        once = real[np.unique(pairs, return_index=True)[1]]
-        kinds, place = np.unique(marks[once], return_inverse=True)
-        toxic = np.bincount(place, label[once], len(kinds))
-        clean = np.bincount(place, 1 - label[once], len(kinds))
-        share = toxic.sum() / max(1, len(once))
+    for owner, marks in chain([(np.arange(len(which)), found.hashes[which])], runs(found, which)):
+        if not len(marks):
+            continue
+        kinds, place = np.unique(marks, return_inverse=True)
+        toxic = np.bincount(place, word_toxic[owner], len(kinds))
+        clean = np.bincount(place, word_all[owner], len(kinds)) - toxic
+        share = toxic.sum() / max(1, toxic.sum() + clean.sum())
         a, b = toxic + 2 * share, clean + 2 * (1 - share)
         odds = np.log(a / b) - np.log(share / (1 - share))
         odds = np.sign(odds) * np.maximum(np.abs(odds) - np.sqrt(1 / a + 1 / b), 0) / 3
@@ -183,7 +212,7 @@ class ToxicityModel:
         """Largest window probability of each text; 0 without words."""
         scores = np.zeros(len(texts))
         for start, end in batches_by_bytes(texts):
-            found = lower_words(texts[start:end])
+            found = cut_long(lower_words(texts[start:end]))
             if not len(found.hashes):
                 continue
             inputs = self.evidence.inputs(found)
@@ -200,15 +229,17 @@ def fit_toxicity(texts: Sequence[str], labels: Sequence[int], epochs: int = 20,
     """Learn evidence, then train the network on windows of labelled texts.
 
     A toxic text's label is put on its window with the strongest evidence. Clean texts
-    give their strongest window, the likeliest false alarm, and one at random.
+    give their strongest window, the likeliest false alarm, and one at random. A quarter
+    of the windows, drawn anew each time, hide the weights of whole words, so that the
+    network also learns to judge words never seen before.
     """
     rng = np.random.default_rng(seed)
     target = np.asarray(labels, dtype=np.float64)
     evidence = learn_evidence(texts, target)
-    found = all_lower_words(texts)
+    found = cut_long(all_lower_words(texts))
     inputs = evidence.inputs(found)
     steps, real, owner = windows(found.counts, found.bounds)
-    strength = (np.maximum(inputs[steps, 0], 0) * real).sum(1)
+    strength = (np.maximum(inputs[:, :2].max(1), 0)[steps] * real).sum(1)
     strongest = np.lexsort((-strength, owner))
     strongest = strongest[np.unique(owner[strongest], return_index=True)[1]]
     drawn = rng.permutation(len(owner))
@@ -222,7 +253,9 @@ def fit_toxicity(texts: Sequence[str], labels: Sequence[int], epochs: int = 20,
         order = rng.permutation(len(rows))
         for start in range(0, len(order), batch):
             part = order[start:start + batch]
-            for w, s, g in zip(net.weights, squares, net.slopes(x[part].transpose(1, 0, 2), real[part], y[part]), strict=True):
+            seen = x[part].transpose(1, 0, 2)
+            seen[:, rng.random(len(part)) < 0.25, 0] = 0
+            for w, s, g in zip(net.weights, squares, net.slopes(seen, real[part], y[part]), strict=True):
                 s *= 0.95
                 s += 0.05 * g * g
                 w -= rate * (1 - epoch / epochs) * g / (np.sqrt(s) + 1e-4)

@@ -50,6 +50,27 @@ def test_odd_rows_and_missing_labels(spark, score):
         assert {r.lang_pred for r in rows if r.doc_id in (1, 2, 3)} == {"und"}
 
 
+def test_toxic_stems_anywhere_in_unseen_words():
+    # Made-up texts: neutral words, and insults in half of them.
+    rng = np.random.default_rng(2)
+    plain = ["".join(rng.choice(list("abcdefghijklmnoprstuvwz"), 6)) for _ in range(300)]
+    texts = [" ".join([*rng.choice(plain, 20), "idiot" * (i % 2), *rng.choice(plain, 9), "moron" * (i % 2), *rng.choice(plain, 9)]) for i in range(400)]
+    model = toxicity.fit_toxicity(texts, [i % 2 for i in range(400)])
+    clean = " ".join(plain[:30])
+    assert model.score([clean, f"{clean} vollkommen"]).max() < 0.5
+    assert model.score([f"{clean} {word} {clean}" for word in ("vollidiot", "xxidiotenhaft", "qqqqqqqqqqmoron")]).min() > 0.5
+
+
+def test_toxic_words_in_texts_without_spaces():
+    # Made-up texts of random signs, with an insult in half of them.
+    rng = np.random.default_rng(3)
+    signs = [chr(0x4E00 + i) for i in range(600)]
+    texts = ["".join([*rng.choice(signs, 40), "笨蛋" if i % 2 else "", *rng.choice(signs, 20)]) for i in range(600)]
+    labels = np.arange(600) % 2
+    model = toxicity.fit_toxicity(texts[:400], labels[:400])
+    assert np.mean((model.score(texts[400:]) >= 0.5) == labels[400:]) > 0.95
+
+
 def test_network_slopes_match_differences():
     rng = np.random.default_rng(0)
     net = RecurrentNet()

@@ -1,12 +1,14 @@
-"""Find benchmark passages in training documents with spaced seeds.
+"""Find benchmark passages in training documents by short shared runs of words.
 
-A seed hashes some words of a stretch and skips the others by a fixed mask, so two
-stretches still agree when a skipped word was replaced. Where a document and a benchmark
-item share a seed, they are laid side by side and compared word by word.
+However the different words of a passage are spread, some run of equal words between them
+has a least length, which follows from the item's length. Every run of that length is a
+seed. Where a document and a benchmark item share a seed, they are laid side by side and
+compared word by word, which rejects chance matches.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,89 +20,130 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.text_arrays import MIX_2, HashLookup, Words, batches_by_bytes, lower_words, mix
 
-#: 1 marks a compared word, 0 a skipped one; eight words are compared each time.
-MASKS = ("11011001111", "110101011011", "1110100100111")
 #: A stretch scores 1 for each equal word and loses this much for each different one.
 PENALTY = 2
+#: Words compared at once when items are laid beside documents.
+CELLS = 1 << 20
 HITS = "doc_id long, item_id long, matched_words int, item_words int, first_word long"
 
 
-def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
-    """The seed that starts at each word, as far as the mask fits."""
-    size = max(0, len(hashes) - len(mask) + 1)
-    rolled = np.full(size, len(mask), np.uint64)
-    for place, mark in enumerate(mask):
-        if mark == "1":
-            rolled = rolled * MIX_2 + hashes[place:place + size]
+def least_score(item_words: int, enough: int) -> int:
+    """The score from which a stretch of an item counts as a passage."""
+    return math.ceil(min(enough, 0.6 * item_words))
+
+
+def sure_run(item_words: int, enough: int) -> int:
+    """Equal words in a row that every passage of an item holds somewhere.
+
+    A passage with k different words has at least ``least_score`` + PENALTY * k equal
+    ones, in at most k + 1 runs.
+    """
+    score = least_score(item_words, enough)
+    most = (item_words - score) // (PENALTY + 1)
+    return min(-(-(score + PENALTY * k) // (k + 1)) for k in range(most + 1))
+
+
+def seeds(hashes: np.ndarray, length: int) -> np.ndarray:
+    """The seed of ``length`` words that starts at each word, as far as it fits."""
+    size = max(0, len(hashes) - length + 1)
+    rolled = np.full(size, length, np.uint64)
+    for place in range(length):
+        rolled = rolled * MIX_2 + hashes[place:place + size]
     return mix(rolled)
 
 
+def spread(each: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of the given sizes, laid end to end: each element's group and place in it."""
+    group = np.repeat(np.arange(len(each)), each)
+    return group, np.arange(len(group)) - (np.cumsum(each) - each)[group]
+
+
 @dataclass
 class SeedIndex:
-    """Seeds of a block of benchmark items, by mask, and the items' words."""
+    """Seeds of a block of benchmark items, by length, and the items' words."""
 
     item_ids: np.ndarray
     hashes: np.ndarray
     bounds: np.ndarray
-    masks: dict[str, tuple[HashLookup, np.ndarray, np.ndarray]]
+    scores: np.ndarray
+    lengths: dict[int, tuple[HashLookup, np.ndarray, np.ndarray]]
 
     @classmethod
-    def build(cls, item_ids: Sequence[int], texts: Sequence[str]) -> SeedIndex:
+    def build(cls, item_ids: Sequence[int], texts: Sequence[str], enough: int) -> SeedIndex:
         found = lower_words(texts)
-        rows: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        rows: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for item, (first, last) in enumerate(zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist(), strict=True)):
-            fitting = [m for m in MASKS if len(m) <= last - first] or ["1" * (last - first)]
-            for mask in fitting if last > first else ():
-                own, place = np.unique(seeds(found.hashes[first:last], mask), return_index=True)
-                rows.setdefault(mask, []).append((own, np.stack([np.full(len(own), item), place], 1)))
-        masks = {}
-        for mask, parts in rows.items():
+            if last > first:
+                length = sure_run(last - first, enough)
+                own = seeds(found.hashes[first:last], length)
+                rows.setdefault(length, []).append((own, np.stack([np.full(len(own), item), np.arange(len(own))], 1)))
+        lengths = {}
+        for length, parts in rows.items():
             values, sources = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
             order = np.argsort(values, kind="stable")
             distinct, first = np.unique(values[order], return_index=True)
-            masks[mask] = (HashLookup(distinct), np.append(first, len(order)), sources[order])
-        return cls(np.asarray(item_ids), found.hashes, found.bounds, masks)
-
-    def alignments(self, found: Words) -> np.ndarray:
-        """Distinct (text, item, word at which the item would start) of all shared seeds."""
-        triples = [np.empty((0, 3), np.int64)]
-        for mask, (lookup, first, sources) in self.masks.items():
-            where, at = lookup.find(seeds(found.hashes, mask))
+            lengths[length] = (HashLookup(distinct), np.append(first, len(order)), sources[order])
+        scores = np.array([least_score(n, enough) for n in found.counts.tolist()])
+        return cls(np.asarray(item_ids), found.hashes, found.bounds, scores, lengths)
+
+    def alignments(self, found: Words) -> Iterator[np.ndarray]:
+        """Distinct (text, item, word at which the item would start) of the shared seeds
+        of each length, in blocks."""
+        for length, (lookup, first, sources) in self.lengths.items():
+            where, at = lookup.find(seeds(found.hashes, length))
             each = first[at + 1] - first[at]
-            rank = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
-            source, where = sources[np.repeat(first[at], each) + rank], np.repeat(where, each)
-            text = np.searchsorted(found.bounds, where, side="right") - 1
-            triples.append(np.stack([text, source[:, 0], where - source[:, 1]], 1))
-        return np.unique(np.concatenate(triples), axis=0)
-
-    def overlaps(self, found: Words, enough: int) -> Iterator[tuple[int, int, int, int, int]]:
+            blocks = np.cumsum(each) // CELLS
+            for block in np.unique(blocks):
+                part = np.flatnonzero(blocks == block)
+                group, rank = spread(each[part])
+                source, word = sources[first[at[part]][group] + rank], where[part][group]
+                text = np.searchsorted(found.bounds, word, side="right") - 1
+                start = word - source[:, 1]
+                order = np.lexsort((start, source[:, 0], text))
+                rows = np.stack([text, source[:, 0], start], 1)[order]
+                yield rows[np.append(True, (rows[1:] != rows[:-1]).any(1))[:len(rows)]]
+
+    def compare(self, found: Words, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For alignments: the best stretch's score, all equal words, and the first word laid beside the item."""
+        text, item, start = rows.T
+        begin = np.maximum(start, found.bounds[text])
+        size = np.minimum(start + self.bounds[item + 1] - self.bounds[item], found.bounds[text + 1]) - begin
+        row, place = spread(size)
+        equal = found.hashes[begin[row] + place] == self.hashes[(self.bounds[item] + begin - start)[row] + place]
+        total = np.cumsum(np.where(equal, 1, -PENALTY))
+        # Each row's sums are moved below all earlier ones, so the running minimum starts anew.
+        before = np.concatenate([[0], total[:-1]]) - row * (2 * (PENALTY + 1) * len(row))
+        stretch = total - row * (2 * (PENALTY + 1) * len(row)) - np.minimum.accumulate(before)
+        first = np.cumsum(size) - size
+        return np.maximum.reduceat(stretch, first), np.add.reduceat(equal, first, dtype=np.int64), begin - found.bounds[text]
+
+    def overlaps(self, found: Words) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item_id, equal words, item's words, first word) of each item's best
         verified place in each text."""
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for text, item, start in self.alignments(found).tolist():
-            own = self.hashes[self.bounds[item]:self.bounds[item + 1]]
-            begin, end = max(start, found.bounds[text]), min(start + len(own), found.bounds[text + 1])
-            equal = found.hashes[begin:end] == own[begin - start:end - start]
-            run = np.concatenate([[0], np.cumsum(np.where(equal, 1, -PENALTY))])
-            if (run - np.minimum.accumulate(run)).max() >= min(enough, 0.6 * len(own)):
-                place = int(found.bounds[text] - begin)
-                best[text, item] = max(best.get((text, item), (0, 0)), (int(equal.sum()), place))
+        for rows in self.alignments(found):
+            blocks = np.cumsum(np.diff(self.bounds)[rows[:, 1]]) // CELLS
+            for part in np.split(rows, np.flatnonzero(np.diff(blocks)) + 1) if len(rows) else ():
+                score, matched, place = self.compare(found, part)
+                good = score >= self.scores[part[:, 1]]
+                for text, item, count, first in zip(*part[good, :2].T.tolist(), matched[good].tolist(), place[good].tolist(), strict=True):
+                    best[text, item] = max(best.get((text, item), (0, 0)), (count, -first))
         for (text, item), (matched, place) in best.items():
             yield text, int(self.item_ids[item]), matched, int(self.bounds[item + 1] - self.bounds[item]), -place
 
 
-def benchmark_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[SeedIndex]:
+def benchmark_blocks(benchmark: DataFrame, enough: int, block_chars: int) -> Iterator[SeedIndex]:
     """Index the benchmark in blocks of at most ``block_chars`` characters, or one item."""
     ids, texts, size = [], [], 0
     for row in benchmark.select("item_id", "text").dropna().distinct().orderBy("item_id", "text").toLocalIterator():
         if texts and size + len(row.text) > block_chars:
-            yield SeedIndex.build(ids, texts)
+            yield SeedIndex.build(ids, texts, enough)
             ids, texts, size = [], [], 0
         ids.append(row.item_id)
         texts.append(row.text)
         size += len(row.text)
     if texts:
-        yield SeedIndex.build(ids, texts)
+        yield SeedIndex.build(ids, texts, enough)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, enough: int = 10, block_chars: int = 10_000_000) -> DataFrame:
@@ -122,12 +165,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, enough: int = 10,
                 texts, rows = batch["text"].tolist(), []
                 for start, end in batches_by_bytes(texts):
                     found = lower_words(texts[start:end])
-                    rows += [(batch["doc_id"].iloc[start + text], *hit) for text, *hit in shared.value.overlaps(found, enough)]
+                    rows += [(batch["doc_id"].iloc[start + text], *hit) for text, *hit in shared.value.overlaps(found)]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "matched_words", "item_words", "first_word"])
 
         return docs.select("doc_id", "text").mapInPandas(match, HITS)
 
-    parts = [scan(index) for index in benchmark_blocks(benchmark, block_chars)]
+    parts = [scan(index) for index in benchmark_blocks(benchmark, enough, block_chars)]
     return reduce(DataFrame.unionAll, parts) if parts else docs.sparkSession.createDataFrame([], HITS)
 
 

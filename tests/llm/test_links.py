@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from shoplens.llm import decontamination, jobs, ngram_join, vector_dedup
+from shoplens.llm.text_arrays import lower_words
 
 
 def components(ids, linked):
@@ -92,3 +93,23 @@ def test_replaced_words_do_not_hide_a_passage(spark):
     assert sorted((r.doc_id, r.item_id, r.matched_words) for r in found) == [(1, 7, 27), (1, 7, 30)]
     assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [2, 3, 4]
     assert decontamination.find_contamination(docs, benchmark.limit(0)).count() == 0
+
+
+def best_stretch(equal):
+    """The highest sum over any stretch, 1 for an equal word and -2 for another."""
+    return max(sum(1 if e else -2 for e in equal[a:b]) for a in range(len(equal)) for b in range(a + 1, len(equal) + 1))
+
+
+def test_every_passage_of_an_item_is_found():
+    # Made-up items; each text holds one with some words replaced.
+    rng = random.Random(6)
+    for size in [*range(1, 21), 31, 40, 59]:
+        item = [f"term{i}" for i in range(size)]
+        gone = [(), *((i,) for i in range(size)), *((i, j) for i in range(size) for j in range(i) if size < 20)]
+        gone += [tuple(rng.sample(range(size), rng.randint(1, size))) for _ in range(100)]
+        gone += [tuple(i for i in range(size) if not a <= i < a + 10) for a in range(size - 9)]
+        gone += [tuple(range(step - 1, size, step)) for step in (3, 4, 5)]
+        texts = [" ".join(["before", *("other" if i in g else w for i, w in enumerate(item)), "after"]) for g in gone]
+        index = decontamination.SeedIndex.build([7], [" ".join(item)], 10)
+        found = {text for text, *_ in index.overlaps(lower_words(texts))}
+        assert found == {t for t, g in enumerate(gone) if best_stretch([i not in g for i in range(size)]) >= min(10, 0.6 * size)}

@@ -46,9 +46,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add how many copies of each document, and how many words in all, the mixture takes."""
-    mixed = mixing.mix_sources(docs, weights=(5, 2, 1), cap=3)
-    return mixed.select("row.*", F.col("copies").alias("mix_copies"), F.col("taken").alias("mix_words"))
+    """Write each document as often as the mixture takes it, the last copy perhaps cut.
+
+    Adds the document's number of whole copies, and the words of the row's own copy.
+    """
+    mixed = mixing.write_copies(mixing.mix_sources(docs, weights=(5, 2, 1), cap=3))
+    rows = mixed.select("row.*", F.col("copies").alias("mix_copies"), F.col("words").alias("mix_words"))
+    return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else rows
 
 
 STAGES = [

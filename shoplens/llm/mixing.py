@@ -27,6 +27,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of its ``count``-th word."""
+    found = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    return F.array_join(F.slice(found, F.lit(1), count.cast("int")), "")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], cap: float) -> DataFrame:
     """Share all words over the sources by weight.
 
@@ -140,3 +146,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), cap: int
     return final.select("row", "size", "source_size", "target", copies.cast("int").alias("copies"),
                         part.cast("long").alias("part"),
                         (copies * F.col("size") + part).cast("long").alias("taken"))
+
+
+def write_copies(mixed: DataFrame) -> DataFrame:
+    """The mixture itself: every document as often as ``mix_sources`` takes it.
+
+    Returns one row per copy: ``row`` (the document; a cut copy has only its first
+    words as text), ``copies`` (the document's whole copies) and ``words`` (words of this
+    copy). Documents of which nothing is taken are left out.
+    """
+    every = F.sequence(F.lit(1), F.col("copies") + F.when(F.col("part") > 0, 1).otherwise(0))
+    cut = F.col("number") > F.col("copies")
+    text = F.when(cut, first_words(F.col("row.text"), F.col("part"))).otherwise(F.col("row.text"))
+    return (mixed.filter("taken > 0").withColumn("number", F.explode(every))
+            .select(F.col("row").withField("text", text).alias("row"), "copies",
+                    F.when(cut, F.col("part")).otherwise(F.col("size")).alias("words")))

@@ -91,3 +91,17 @@ def test_pipeline_keeps_document_columns(spark, sf_tiny):
     result = corpus_pipeline.run(spark, sf_tiny)
     assert result.columns == [*docs.columns, "mix_copies", "mix_words"]
     assert 0 < result.count() < docs.count()
+
+
+def test_mixture_holds_its_copies(spark):
+    # Made-up documents; the second source is far too small for its share.
+    rows = [(i, f" a{i}\tb  c\nd" + " e" * (i % 7), "a" if i % 9 else "b", 0) for i in range(900)] + [(900, "", "a", 0), (901, None, "b", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    plan = {r.row.doc_id: r for r in mixing.mix_sources(docs).collect()}
+    found = {}
+    for r in corpus_pipeline.mix_to_weights(spark, docs, "").collect():
+        assert r.mix_words == len(r.text.split()) > 0 and r.n_chars == len(r.text) and rows[r.doc_id][1].startswith(r.text)
+        found.setdefault(r.doc_id, []).append(r.mix_words)
+    assert {i: sum(words) for i, words in found.items()} == {i: r.taken for i, r in plan.items() if r.taken}
+    assert all(len(words) == plan[i].copies + (plan[i].part > 0) for i, words in found.items())
+    assert max(map(len, found.values())) > 1 and len(found) < 900

@@ -35,9 +35,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = stored(ngram_join.link_similar(docs, width=5, percent=80), "near-copies")
-    return _keep(docs, groups.filter(F.col("doc_id") != F.col("component_id")))
+    """Keep one row of each group of near copies, one with the group's smallest id.
+
+    Rows are told apart by a number of their own, since ids can repeat.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), "numbered")
+    texts = rows.select(F.col("number").alias("doc_id"), "doc.text")
+    groups = stored(ngram_join.link_similar(texts, width=5, percent=80).select(F.col("doc_id").alias("number"), "component_id"),
+                    "near-copies")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
+    kept = (groups.join(rows.select("number", "doc.doc_id"), "number")
+            .groupBy("component_id").agg(first.alias("first")).select("first.number"))
+    return rows.join(kept, "number", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

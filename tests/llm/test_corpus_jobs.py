@@ -93,6 +93,15 @@ def test_pipeline_keeps_document_columns(spark, sf_tiny):
     assert 0 < result.count() < docs.count()
 
 
+def test_one_row_of_near_copies_stays(spark):
+    # Made-up texts: repeated rows, and ids that stand for different texts.
+    one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in ("red", "green", "blue"))
+    rows = [(1, one), (1, one), (2, f"{one} more"), (3, two), (3, three), (4, three), (2, two), (5, None), (5, None), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (3, three), (5, None), (5, None)], key=str)
+
+
 def test_mixture_holds_its_copies(spark):
     # Made-up documents; the second source is far too small for its share.
     rows = [(i, f" a{i}\tb  c\nd" + " e" * (i % 7), "a" if i % 9 else "b", 0) for i in range(900)] + [(900, "", "a", 0), (901, None, "b", 0)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    decontamination, language_id, mixing, ngram_join, quality, toxicity, url_filter, vector_dedup, warc)
+    decontamination, language_id, line_frequency, mixing, ngram_join, quality, toxicity, url_filter, vector_dedup, warc)
 from shoplens.llm.samples import remainder
 from shoplens.session import new_work_dir
 
@@ -91,3 +91,10 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages found in documents."""
     return decontamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality rules over every document, with lines counted within its source."""
+    judged = line_frequency.judge_documents(read_table(spark, folder, "documents"), host="source")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                         "n_removed_words")

@@ -74,6 +74,25 @@ def test_linked_vectors_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
+def test_links_of_given_vectors_with_noisy_copies(spark, sf_small):
+    given = np.array([r.embedding for r in jobs.read_table(spark, sf_small, "embeddings").orderBy("vec_id").collect()])
+    rng = np.random.default_rng(8)  # made-up copies, many of them just at the threshold
+    noise = rng.normal(size=(5, *given.shape)) * np.linalg.norm(given, axis=1)[:, None] / np.sqrt(given.shape[1])
+    x = np.concatenate([given, *(given + noise * rng.uniform(0, 0.35, (5, len(given), 1)))])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.95).sum(1) - 1
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vector_dedup.link_vectors(vectors).collect()}
+    links = np.array([found[i] for i in range(len(x))])
+    assert near.sum() > 1000 and (links <= near).all() and links.sum() >= 0.999 * near.sum()
+
+
+def test_repeated_vectors_and_an_empty_table(spark):
+    repeated = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [3.0, 0.0])], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, vector_dedup.link_vectors(repeated).collect())) == [(1, 1, 1, True), (2, 1, 1, False)]
+    assert vector_dedup.link_vectors(repeated.limit(0)).count() == 0
+
+
 def test_benchmark_passages_are_found(spark, sf_small):
     docs, items = (jobs.read_table(spark, sf_small, n).collect() for n in ("documents", "benchmark"))
     flat = lambda text: " ".join((text or "").lower().split())

@@ -9,15 +9,16 @@ compared word by word, which rejects chance matches.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from shoplens.llm.samples import filter_texts
 from shoplens.llm.text_arrays import MIX_2, HashLookup, Words, batches_by_bytes, lower_words, mix
 
 #: A stretch scores 1 for each equal word and loses this much for each different one.
@@ -175,9 +176,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, enough: int = 10,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, with all their columns.
-
-    Rows with a null doc_id are kept: they cannot be named in a result.
-    """
-    leaked = find_contamination(docs, benchmark).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaked, docs["doc_id"] == leaked["leaked"], "left_anti")
+    """The rows whose text has no benchmark passage, with all their columns."""
+    for index in benchmark_blocks(benchmark, enough=10, block_chars=10_000_000):
+        docs = filter_texts(docs, _without_overlap(docs.sparkSession.sparkContext.broadcast(index)))
+    return docs
+
+
+def _without_overlap(index: Broadcast[SeedIndex]) -> Callable[[list[str | None]], np.ndarray]:
+    def clean(texts: list[str | None]) -> np.ndarray:
+        kept = np.ones(len(texts), dtype=bool)
+        for start, end in batches_by_bytes(texts):
+            kept[[start + text for text, *_ in index.value.overlaps(lower_words(texts[start:end]))]] = False
+        return kept
+    return clean

@@ -7,7 +7,7 @@ boosting: in turn, each gets a shallow tree's worth of correction.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -142,14 +142,14 @@ def fit_additive(features: np.ndarray, labels: np.ndarray, prior: float, rounds:
     return model
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, per_class: int = 2_000, max_chars: int = 20_000) -> DataFrame:
-    """Score every document's whole text between 0 and 1; higher is better.
+def quality_scorer(docs: DataFrame, labelled: DataFrame, per_class: int = 2_000,
+                   max_chars: int = 20_000) -> Callable[[list[str | None]], np.ndarray]:
+    """A function that scores whole texts between 0 and 1; higher is better.
 
     ``docs`` needs doc_id and text; ``labelled`` has (doc_id, label) with label 1 for good
     texts. The model is fitted on at most ``per_class`` documents of each label, none
-    longer than ``max_chars``. Returns doc_id and score, one row per input row. Null texts
-    score as empty ones. Where only one label can be learned, every score is that
-    label; with no labels at all it is 0.5.
+    longer than ``max_chars``. Null texts score as empty ones. Where only one label can be
+    learned, every score is that label; with no labels at all it is 0.5.
     """
     texts, labels = sample_texts(docs, labelled, per_class, max_chars)
     found = np.array(labels, dtype=float)
@@ -159,10 +159,15 @@ def score_quality(docs: DataFrame, labelled: DataFrame, per_class: int = 2_000,
         share = {row.label: row["count"] for row in labelled.dropna().groupBy("label").count().collect()}
         model = fit_additive(text_features(texts), found, share[1] / sum(share.values()))
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    return lambda texts: np.full(len(texts), constant) if constant is not None else shared.value.score(texts)
+
+
+def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """doc_id and score of every row by ``quality_scorer``; repeated rows score alike."""
+    scorer = quality_scorer(docs, labelled)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores = constant if constant is not None else shared.value.score(batch["text"].tolist())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scorer(batch["text"].tolist())})
 
     return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")

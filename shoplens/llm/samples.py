@@ -1,7 +1,11 @@
-"""Bounded samples of labelled documents for fitting classifiers."""
+"""Bounded samples of labelled documents, and filters by what is learned from them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +20,17 @@ def pick_per_class(labelled: DataFrame, per_class: int) -> dict[int, object]:
 
     ``labelled`` has (doc_id, label); rows without either are left out. The choice
     depends only on the ids' hashes, so it is the same in every run.
+
+    The smallest hashes of a class are chosen. Of a large class only rows under a limit
+    that about twice as many pass are ranked, so no task has to rank the whole class.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.dropna().select("doc_id", "label").withColumn("place", F.row_number().over(order))
+    labelled, draw = labelled.select("doc_id", "label").dropna(), F.xxhash64("doc_id")
+    near = F.lit(False)
+    for row in labelled.groupBy("label").count().collect():
+        share = min(1.0, (2 * per_class + 100) / row["count"])
+        near |= (F.col("label") == row.label) & (draw <= min(2**63 - 1, int(2**64 * share) - 2**63))
+    order = Window.partitionBy("label").orderBy(draw, "doc_id")
+    chosen = (labelled.filter(near).withColumn("place", F.row_number().over(order))
               .filter(F.col("place") <= per_class))
     return {row.doc_id: row.label for row in chosen.orderBy("label", "place").collect()}
 
@@ -34,3 +46,16 @@ def sample_texts(docs: DataFrame, labelled: DataFrame, per_class: int, max_chars
                         & (F.length("text") <= max_chars)).select("doc_id", "text").dropDuplicates(["doc_id"]).collect())
     rows.sort(key=lambda row: row.doc_id)
     return [row.text for row in rows], [classes[row.doc_id] for row in rows]
+
+
+def filter_texts(docs: DataFrame, keep: Callable[[list[str | None]], np.ndarray]) -> DataFrame:
+    """The rows whose text ``keep`` accepts, with all their columns.
+
+    Each row is judged where it is read, whatever its id, so nothing is shuffled or joined.
+    """
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(np.asarray(keep(batch.column(at).to_pylist()), dtype=bool)))
+
+    at = docs.columns.index("text")
+    return docs.mapInArrow(judge, docs.schema)

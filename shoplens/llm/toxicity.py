@@ -10,7 +10,7 @@ pieces. A document scores as its worst window.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -262,22 +262,27 @@ def fit_toxicity(texts: Sequence[str], labels: Sequence[int], epochs: int = 20,
     return ToxicityModel(evidence, net)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, per_class: int = 1_500, max_chars: int = 20_000) -> DataFrame:
-    """Score every document's whole text between 0 and 1; higher is more toxic.
+def toxicity_scorer(docs: DataFrame, labelled: DataFrame, per_class: int = 1_500,
+                    max_chars: int = 20_000) -> Callable[[list[str | None]], np.ndarray]:
+    """A function that scores whole texts between 0 and 1; higher is more toxic.
 
     ``docs`` needs doc_id and text; ``labelled`` has (doc_id, label) with label 1 for toxic
     texts. The model is fitted on at most ``per_class`` documents of each label, none
-    longer than ``max_chars``. Returns doc_id and score, one row per input row. Null
-    texts and texts without words score 0. Where only one label can be learned, every
-    score is that label; with no labels at all it is 0.
+    longer than ``max_chars``. Null texts and texts without words score 0. Where only one
+    label can be learned, every score is that label; with no labels at all it is 0.
     """
     texts, labels = sample_texts(docs, labelled, per_class, max_chars)
     constant = None if len(set(labels)) == 2 else float(max(labels, default=0))
     model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(texts, labels) if constant is None else None)
+    return lambda texts: np.full(len(texts), constant) if constant is not None else model.value.score(texts)
+
+
+def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """doc_id and score of every row by ``toxicity_scorer``; repeated rows score alike."""
+    scorer = toxicity_scorer(docs, labelled)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores = constant if constant is not None else model.value.score(batch["text"].tolist())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scorer(batch["text"].tolist())})
 
     return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")

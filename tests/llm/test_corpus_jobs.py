@@ -93,6 +93,31 @@ def test_pipeline_keeps_document_columns(spark, sf_tiny):
     assert 0 < result.count() < docs.count()
 
 
+@pytest.mark.parametrize(("stage", "label", "bad"), [(corpus_pipeline.drop_toxic, "toxic", 1), (corpus_pipeline.drop_low_quality, "quality", 0)])
+def test_filters_judge_each_row_by_its_text(spark, sf_small, stage, label, bad):
+    docs, labels = (jobs.read_table(spark, sf_small, name) for name in ("documents", "labels"))
+    known = docs.join(labels.select(F.col("doc_id").alias("of"), label), F.col("doc_id") == F.col("of")).drop("of")
+    # The same texts once more under no id, and under an id that stands for all of them.
+    odd = known.withColumn("doc_id", F.lit(None).cast("long")).union(known.withColumn("doc_id", F.lit(-1).cast("long")))
+    kept = stage(spark, docs.withColumn(label, F.lit(0)).unionByName(odd), sf_small)
+    wrong = kept.filter(F.col("doc_id").isNull() | (F.col("doc_id") == -1)).groupBy("doc_id", label).count().collect()
+    total = known.groupBy(label).count().collect()
+    count = {(r.doc_id, r[label]): r["count"] for r in wrong}
+    for r in total:
+        assert count.get((None, r[label]), 0) == count.get((-1, r[label]), 0)
+        assert count.get((None, r[label]), 0) <= 0.2 * r["count"] if r[label] == bad else count[None, r[label]] >= 0.8 * r["count"]
+    assert stage(spark, docs.limit(0), sf_small).count() == 0
+
+
+def test_leaks_go_with_their_rows_and_odd_columns_stay(spark, sf_small):
+    item = jobs.read_table(spark, sf_small, "benchmark").filter("length(text) > 100").first().text
+    docs = spark.createDataFrame([(None, item, 1), (5, item, 2), (5, "fine", 3), (None, None, None)], "doc_id long, text string, mix_words long")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf_small)
+    assert sorted(map(tuple, kept.collect()), key=str) == [(5, "fine", 3), (None, None, None)]
+    mixed = corpus_pipeline.mix_to_weights(spark, kept.withColumn("source", F.lit("a")), sf_small)
+    assert mixed.columns == ["doc_id", "text", "source", "mix_copies", "mix_words"] and [r.mix_words for r in mixed.collect()] == [1]
+
+
 def test_one_row_of_near_copies_stays(spark):
     # Made-up texts: repeated rows, and ids that stand for different texts.
     one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in ("red", "green", "blue"))

@@ -11,27 +11,22 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import decontamination, mixing, ngram_join, quality, toxicity
 from shoplens.llm.jobs import QUALITY_THRESHOLD, TOXICITY_THRESHOLD, read_table
+from shoplens.llm.samples import filter_texts
 from shoplens.session import stored
 
 
-def _keep(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not rejected; rows with a null doc_id stay."""
-    gone = rejected.select(F.col("doc_id").alias("rejected")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["rejected"], "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose worst window does not score as toxic."""
     labelled = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    scores = stored(toxicity.score_toxicity(docs, labelled), "toxicity")
-    return _keep(docs, scores.filter(F.col("score") >= TOXICITY_THRESHOLD))
+    scorer = toxicity.toxicity_scorer(docs, labelled)
+    return filter_texts(docs, lambda texts: scorer(texts) < TOXICITY_THRESHOLD)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that score as good text."""
     labelled = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    scores = stored(quality.score_quality(docs, labelled), "quality")
-    return _keep(docs, scores.filter(F.col("score") < QUALITY_THRESHOLD))
+    scorer = quality.quality_scorer(docs, labelled)
+    return filter_texts(docs, lambda texts: scorer(texts) >= QUALITY_THRESHOLD)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,8 +52,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write each document as often as the mixture takes it, the last copy perhaps cut.
 
-    Adds the document's number of whole copies, and the words of the row's own copy.
+    Adds the document's number of whole copies, and the words of the row's own copy, as
+    mix_copies and mix_words in place of any columns of these names.
     """
+    docs = docs.drop("mix_copies", "mix_words")
     mixed = mixing.write_copies(mixing.mix_sources(docs, weights=(5, 2, 1), cap=3))
     rows = mixed.select("row.*", F.col("copies").alias("mix_copies"), F.col("words").alias("mix_words"))
     return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else rows

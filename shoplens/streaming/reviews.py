@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.streaming.feeds import change_log_writer, latest_by_key
+from shoplens.sources.keyed_store import KeyedStore
+
+
+def _store(spark: SparkSession, store_dir: str) -> KeyedStore:
+    return KeyedStore(spark, f"{store_dir}/ratings", "product_id", "batch")
 
 
 def start_product_ratings(stream: DataFrame, store_dir: str, checkpoint_dir: str,
@@ -14,9 +18,12 @@ def start_product_ratings(stream: DataFrame, store_dir: str, checkpoint_dir: str
     """Per product: distinct reviews, sum and count of ratings within 1..5.
 
     A review id seen again changes nothing (streaming de-duplication keeps the
-    ids seen in state); each micro-batch writes the products it changed to the
-    change log.
+    ids seen in state); each micro-batch merges the products it changed into the
+    stored table.
     """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        _store(batch.sparkSession, store_dir).merge(batch.withColumn("batch", F.lit(batch_id)), batch_id)
+
     rating = F.col("rating")
     in_range = rating.between(1, 5)
     per_product = (stream.dropDuplicates(["review_id"])
@@ -25,17 +32,15 @@ def start_product_ratings(stream: DataFrame, store_dir: str, checkpoint_dir: str
                         F.sum(F.when(in_range, rating)).alias("rating_sum"),
                         F.count(F.when(in_range, rating)).alias("rated_count")))
     writer = (per_product.writeStream.outputMode("update")
-              .foreachBatch(change_log_writer(f"{store_dir}/changes"))
+              .foreachBatch(merge)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def product_ratings_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Current ratings per product: the newest change-log row of each product."""
-    log = spark.read.parquet(f"{store_dir}/changes")
-    latest = latest_by_key(log, "product_id", ["batch"])
-    return latest.select(
+    """The stored ratings, one row per product."""
+    return _store(spark, store_dir).rows().select(
         "product_id", F.col("reviews_count").cast("bigint"),
         F.coalesce("rating_sum", F.lit(0)).cast("bigint").alias("rating_sum"),
         F.col("rated_count").cast("bigint"),

@@ -1,4 +1,4 @@
-"""The set-based history jobs equal merging the daily batches one at a time."""
+"""Merged histories equal plain merges of one day after another."""
 
 from __future__ import annotations
 
@@ -31,33 +31,29 @@ def _orders(spark):
 
 def test_daily_upserts_match_sequential_merges(spark):
     orders = _orders(spark)
-    days = sorted(r.d for r in orders.select(O.load_day().alias("d")).distinct().collect())
-    store = None
-    expected = []
-    for day in days:
-        batch = orders.where(O.load_day() == F.lit(day))
-        newest = O.order_current_state(batch)
-        before = {} if store is None else {r.order_id: r.loaded_at for r in store.collect()}
-        inserted = updated = 0
-        for r in newest.collect():
-            if r.order_id not in before:
-                inserted += 1
-            elif r.loaded_at > before[r.order_id]:
-                updated += 1
-        expected.append((day, inserted, updated, batch.count() - inserted - updated))
-        store = newest if store is None else merge.merge_order_batch(store, batch)
-    got = [tuple(r) for r in O.upsert_batch_counts(orders).collect()]
-    assert got == expected
-    assert sorted(store.collect()) == sorted(O.order_current_state(orders).collect())
+    stored, expected = {}, []
+    for day in sorted({r.loaded_at.date() for r in orders.collect()}):
+        rows = [r for r in orders.collect() if r.loaded_at.date() == day]
+        newest = {r.order_id: r for r in sorted(rows, key=lambda r: r.loaded_at)}
+        inserted = sum(key not in stored for key in newest)
+        updated = sum(key in stored and row.loaded_at > stored[key].loaded_at for key, row in newest.items())
+        expected.append((day, inserted, updated, len(rows) - inserted - updated))
+        stored |= newest
+    store = new_work_dir(spark, "test-upserts")
+    assert [tuple(r) for r in merge.upsert_order_batches(spark, orders, store).collect()] == expected
+    current = merge.order_store(spark, store).rows().select(orders.columns)
+    assert sorted(current.collect()) == sorted(O.order_current_state(orders).collect()) == sorted(stored.values())
 
 
 def test_monthly_changes_applied_per_batch_equal_all_time_sales(spark):
     orders = _orders(spark)
-    changes = O.monthly_changes(orders)
-    days = sorted(r.load_day for r in changes.select("load_day").distinct().collect())
-    store = new_work_dir(spark, "test-monthly-merge")
-    for day in days:
-        merge.apply_monthly_changes(spark, store, changes.where(F.col("load_day") == F.lit(day)))
-    got = [tuple(r) for r in merge.read_monthly(spark, store).collect()]
+    days = sorted(r.d for r in orders.select(O.load_day().alias("d")).distinct().collect())
+    folder = new_work_dir(spark, "test-monthly-merge")
+    store = merge.order_store(spark, folder)
+    for number, day in enumerate(days, start=1):
+        changes = merge.monthly_effects(store.merge(orders.where(O.load_day() == F.lit(day)), number))
+        for _ in range(2):  # the second time as after a restart
+            merge.apply_monthly_changes(spark, folder, changes, number)
     expected = [tuple(r) for r in TS.monthly_sales_all_time(orders).collect()]
-    assert got == expected
+    assert [tuple(r) for r in merge.read_monthly(spark, folder).collect()] == expected
+    assert [tuple(r) for r in merge.incremental_monthly_sales(spark, orders).collect()] == expected

@@ -4,6 +4,7 @@
 * ``customer_segments``         k-means on recency, frequency and spend.
 * ``product_recommendations``   ALS on review ratings, unreviewed products only.
 * ``category_revenue_forecast`` per-category linear trend of monthly revenue.
+* ``customer_return_prediction`` the chance that a customer orders again soon.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,3 +174,61 @@ def category_revenue_forecast(order_items: DataFrame, products: DataFrame, order
                          F.round("slope", 2).cast("double").alias("monthly_trend"),
                          "history_months")
             .orderBy(F.col("category").asc_nulls_first(), "month"))
+
+
+RETURN_FEATURES = ("recency", "orders", "orders_90", "orders_365", "tenure")
+
+
+def customer_history(orders: DataFrame, moment: dt.date) -> DataFrame:
+    """Order habits of every customer as known at the start of ``moment``.
+
+    Only rows loaded before it and orders dated before it count, so a history taken at a
+    past moment is what the shop could have seen then.
+    """
+    known = orders.where(F.col("loaded_at") < F.lit(f"{moment}T00:00:00Z").cast("timestamp"))
+    ago = F.datediff(F.lit(moment), "day")
+    past = dated_current_orders(known, "customer_id").withColumn("ago", ago).where(F.col("ago") > 0)
+    log = lambda column: F.log1p(column.cast("double"))
+    return past.groupBy("customer_id").agg(
+        log(F.min("ago")).alias("recency"), log(F.count(F.lit(1))).alias("orders"), log(F.count_if(F.col("ago") <= 90)).alias("orders_90"),
+        log(F.count_if(F.col("ago") <= 365)).alias("orders_365"), log(F.max("ago")).alias("tenure"))
+
+
+def _buyers(orders: DataFrame, end: dt.date, first: dt.date | None = None) -> DataFrame:
+    """Customers with an order dated before ``end``, and from ``first`` on if it is given."""
+    dated = dated_current_orders(orders, "customer_id").where(F.col("day") < F.lit(end))
+    return (dated.where(F.col("day") >= F.lit(first)) if first else dated).select("customer_id").distinct()
+
+
+def customer_return_prediction(orders: DataFrame, as_of: dt.date | str, days: int = 90) -> DataFrame:
+    """For everyone who had ordered ``days`` before ``as_of``: whether they ordered again since,
+    and the chance of it as predicted then.
+
+    A logistic regression learns, one period earlier, who came back in the ``days`` that
+    followed; an isotonic regression on customers it has not seen turns its scores into
+    shares that really returned. Rows loaded after the cutoff touch no score. A customer
+    whose orders were all loaded later gets the share of all who returned. Without any
+    earlier history every score is 0.
+    """
+    cutoff = as_date(as_of) - dt.timedelta(days=days)
+    earlier = cutoff - dt.timedelta(days=days)
+    known = orders.where(F.col("loaded_at") < F.lit(f"{cutoff}T00:00:00Z").cast("timestamp"))
+    came_back = _buyers(known, cutoff, earlier).withColumn("label", F.lit(1.0))
+    past = stored(customer_history(orders, earlier).join(came_back, "customer_id", "left").fillna(0.0, ["label"])
+                  .withColumn("calibrates", F.pmod(F.xxhash64("customer_id"), F.lit(3)) == 0), "return-histories")
+    share = past.agg(F.avg("label")).first()[0] or 0.0
+
+    present = customer_history(orders, cutoff)
+    if 0 < share < 1:
+        features = VectorAssembler(inputCols=list(RETURN_FEATURES), outputCol="features")
+        model = Pipeline(stages=[features, LogisticRegression(regParam=0.001)]).fit(past.where(~F.col("calibrates")))
+        raw = lambda rows: model.transform(rows).withColumn("raw", vector_to_array("probability")[1]).drop(
+            "features", "rawPrediction", "probability", "prediction")
+        # Isotonic steps tie many customers; a little of the raw score keeps their order.
+        steps = IsotonicRegression(featuresCol="raw").fit(raw(past.where("calibrates")))
+        present = steps.transform(raw(present)).select("customer_id", (0.99 * F.col("prediction") + 0.01 * F.col("raw")).alias("score"))
+    else:
+        present = present.select("customer_id", F.lit(share).alias("score"))
+    returned = _buyers(orders, as_date(as_of), cutoff).withColumn("returned", F.lit(True))
+    return (_buyers(orders, cutoff).join(returned, "customer_id", "left").join(present, "customer_id", "left")
+            .select("customer_id", F.coalesce("returned", F.lit(False)).alias("returned"), F.coalesce("score", F.lit(share)).alias("score")))

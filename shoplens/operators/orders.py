@@ -16,7 +16,7 @@ from shoplens.operators.prepare import current_orders
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "total_amount", "status",
                  "shipping_address", "loaded_at")
-_DAY_MICROS = 86_400_000_000
+DAY_MICROS = 86_400_000_000
 
 
 def order_current_state(orders: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def late_order_arrivals(orders: DataFrame, max_days: int = 7) -> DataFrame:
              .select("order_id", F.col("_f.loaded_at").alias("first_loaded_at"),
                      strict_date(F.col("_f.order_date")).alias("order_date")))
     late = F.floor((F.unix_micros("first_loaded_at")
-                    - F.unix_date("order_date").cast("bigint") * _DAY_MICROS) / _DAY_MICROS).cast("int")
+                    - F.unix_date("order_date").cast("bigint") * DAY_MICROS) / DAY_MICROS).cast("int")
     return (first.where(F.col("order_date").isNotNull())
             .select("order_id", "order_date", "first_loaded_at", late.alias("days_late"))
             .where(F.col("days_late") > max_days))
@@ -51,7 +51,7 @@ def status_normalization_report(orders: DataFrame) -> DataFrame:
 
 def load_day(col: str = "loaded_at"):
     """UTC calendar day of a load timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(col) / _DAY_MICROS).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / DAY_MICROS).cast("int"))
 
 
 def batch_versions(orders: DataFrame, *columns: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Order history: every version of an order, and how reported months changed later."""
+"""Order history: versions of an order, restated months, and what was known at a moment."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_text, strict_date
 from shoplens.functions.money import MONEY_SUM, cents
-from shoplens.operators.orders import load_day
-from shoplens.operators.prepare import unique_rows
+from shoplens.functions.status import canonical_status
+from shoplens.operators.orders import DAY_MICROS, load_day
+from shoplens.operators.prepare import reviews_once, unique_rows
 
 VERSIONED = ("customer_id", "order_date", "total_amount", "status", "shipping_address")
 
@@ -52,3 +53,27 @@ def revenue_restatements(orders: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("month").orderBy("known_at")
     return changes.select("month", "known_at", F.sum("revenue_change").over(so_far).cast(MONEY_SUM).alias("total_revenue"),
                           F.sum("orders_change").over(so_far).alias("orders_count"), "revenue_change", "orders_change")
+
+
+def last_order_at_review(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each review with the order row of its author that was loaded last by the end of its day.
+
+    Reviews and order rows are lined up in time and the last order is carried forward, so
+    nothing is compared pair by pair. It is carried within a month first and from month to
+    month after that, so a customer with very many orders is spread over several tasks.
+    """
+    dated = reviews_once(reviews, "customer_id", "rating", "review_date").withColumn("day", strict_date("review_date"))
+    last_micro = (F.unix_date("day").cast("long") + 1) * DAY_MICROS - 1
+    heard = F.struct(F.col("loaded_at").alias("loaded_at"), F.col("order_id").alias("order_id"), canonical_status("status").alias("status"))
+    asked = dated.where("day is not null").select("customer_id", last_micro.alias("at"), F.lit(None).cast("struct<loaded_at: timestamp, order_id: long, status: string>").alias("heard"), "review_id")
+    known = orders.select("customer_id", F.unix_micros("loaded_at").alias("at"), heard.alias("heard"), F.lit(None).cast("long").alias("review_id"))
+    rows = asked.unionByName(known).withColumn("month", F.date_trunc("month", F.timestamp_micros("at")))
+
+    order = Window.partitionBy("customer_id", "month").orderBy("at", F.col("heard").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    within = rows.withColumn("heard", F.last("heard", ignorenulls=True).over(order)).where("review_id is not null")
+    months = rows.groupBy("customer_id", "month").agg(F.max("heard").alias("heard"))
+    before = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    carried = months.withColumn("carried", F.last("heard", ignorenulls=True).over(before)).drop("heard")
+    found = within.join(carried, ["customer_id", "month"]).select("review_id", F.coalesce("heard", "carried").alias("heard"))
+    return dated.join(found, "review_id", "left").select(
+        "review_id", "customer_id", "rating", "heard.order_id", "heard.loaded_at", "heard.status")

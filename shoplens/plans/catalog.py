@@ -582,3 +582,23 @@ def erase_inactive_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shoplens.plans import warehouse
     return warehouse.refresh_sales_report(spark, _t(spark, tables_dir), REPORT_DATE)
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.plans import warehouse
+    return warehouse.sales_cube(spark, _t(spark, tables_dir))
+
+
+def active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.plans import warehouse
+    return warehouse.active_customers(spark, _t(spark, tables_dir))
+
+
+def last_order_at_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return V.last_order_at_review(t.reviews, t.orders)
+
+
+def customer_return_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplens.operators import ml
+    return ml.customer_return_prediction(_t(spark, tables_dir).orders, REPORT_DATE)

@@ -7,8 +7,9 @@ checkpoint folder, and returns its result from what it stored.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_text, months_before, strict_date
@@ -18,7 +19,7 @@ from shoplens.functions.text import normalized_key
 from shoplens.operators import analyses as A
 from shoplens.operators import metrics as M
 from shoplens.operators.orders import order_current_state
-from shoplens.operators.prepare import current_orders, customers_once, lines_once, unique_rows
+from shoplens.operators.prepare import current_orders, customers_once, dated_current_orders, lines_once, unique_rows
 from shoplens.plans.export import analyze_and_export
 from shoplens.plans.load import quarantine_bad_rows
 from shoplens.schemas import LOAD_ORDER
@@ -133,3 +134,46 @@ def refresh_sales_report(spark: SparkSession, tables: Tables, as_of: dt.date, ou
     counts = spark.read.parquet(f"{out}/counts")
     total = lambda column: counts.agg(F.sum(column)).scalar().alias(f"{column}_rows")
     return header.select(total("accepted"), total("quarantined"), "*")
+
+
+#: Levels at which ``sales_cube`` adds up.
+CUBE_LEVELS = ("month", "category", "customer_state")
+
+
+def sales_cube(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Revenue, units, orders and buyers for every combination of month, category and customer state.
+
+    Subtotals over any of the three are rows of their own; ``grouped_by`` names the levels
+    that a row keeps apart. Lines are first summed per order within the finest level.
+    """
+    facts = sales_fact_table(spark, tables).withColumn("month", month_text("order_date"))
+    fine = facts.groupBy(*CUBE_LEVELS, "order_id", "customer_id").agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units"))
+    cube = fine.cube(*CUBE_LEVELS).agg(
+        F.grouping_id().alias("without"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("units").cast("bigint").alias("units"),
+        F.count_distinct("order_id").alias("orders_count"), F.count_distinct("customer_id").alias("buyers"))
+    kept = [F.when(F.col("without").bitwiseAND(4 >> place) == 0, F.lit(level)) for place, level in enumerate(CUBE_LEVELS)]
+    named = F.when(F.col("without") == 7, "all").otherwise(F.concat_ws(",", *kept))
+    return cube.select(named.alias("grouped_by"), *CUBE_LEVELS, "revenue", "units", "orders_count", "buyers")
+
+
+def active_customers(spark: SparkSession, tables: Tables, out_dir: str | None = None,
+                     windows: tuple[int, ...] = (1, 7, 30, 365)) -> DataFrame:
+    """Distinct buyers of every order day and of the ``windows`` of days that end with it.
+
+    The distinct buyers of each day are stored. A buyer counts from an order day until the
+    window has passed or their next order day takes over, so exact counts are running sums
+    of arrivals and departures, and no window is ever recounted.
+    """
+    path = f"{out_dir or new_work_dir(spark, 'daily-buyers')}/daily_buyers"
+    dated_current_orders(tables.orders, "customer_id").select("day", "customer_id").distinct().write.mode("overwrite").parquet(path)
+    buyers = spark.read.parquet(path)
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    spans = buyers.withColumn("following", following)
+    changes = [spans.select("day", *(F.lit(1).alias(f"buyers_{w}") for w in windows))]
+    for window in windows:
+        leaves = F.least(F.date_add("day", window), "following")
+        changes.append(spans.select(leaves.alias("day"), *(F.lit(-int(w == window)).alias(f"buyers_{w}") for w in windows)))
+    daily = reduce(DataFrame.unionAll, changes).groupBy("day").agg(*(F.sum(f"buyers_{w}").alias(f"buyers_{w}") for w in windows))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per day
+    counts = daily.select("day", *(F.sum(f"buyers_{w}").over(so_far).alias(f"buyers_{w}") for w in windows))
+    return counts.join(buyers.select("day").distinct(), "day", "left_semi").orderBy("day")

@@ -80,3 +80,19 @@ def test_report_sections_match_their_queries(spark, tables):
     bars = long.where("section = 'monthly_trend' AND field = 'bar_length'").count()
     assert bars == A.monthly_sales(tables.orders, AS_OF).count()
     assert long.where("section = 'top_customers' AND field = 'customer_id'").count() == 5
+
+
+def test_return_scores_are_calibrated_and_see_no_later_rows(spark, sf_small):
+    orders = Tables.load(spark, sf_small).orders
+    rows = ml.customer_return_prediction(orders, AS_OF).collect()
+    cutoff = AS_OF - dt.timedelta(days=90)
+    dated = dated_current_orders(orders, "customer_id").collect()
+    assert {r.customer_id for r in rows} == {r.customer_id for r in dated if r.day < cutoff}
+    assert {r.customer_id for r in rows if r.returned} == {r.customer_id for r in dated if cutoff <= r.day < AS_OF} & {r.customer_id for r in rows}
+    score, returned = np.array([r.score for r in rows]), np.array([r.returned for r in rows])
+    pairs = score[returned][:, None] - score[~returned]
+    assert ((pairs > 0) + 0.5 * (pairs == 0)).mean() >= 0.55 and abs(score.mean() - returned.mean()) <= 0.05
+    known = orders.where(F.col("loaded_at") < F.lit(f"{cutoff}T00:00:00Z").cast("timestamp"))
+    before = {r.customer_id: r.score for r in ml.customer_return_prediction(known, AS_OF).collect()}
+    assert all(abs(before[r.customer_id] - r.score) < 1e-9 for r in rows if r.customer_id in before)
+    assert ml.customer_return_prediction(orders.limit(0), AS_OF).count() == 0

@@ -7,7 +7,6 @@ over all windows of its whole text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -26,7 +25,6 @@ WIDTHS = (2, 3, 4)
 SPAN = WINDOW - max(WIDTHS) + 1
 FILTERS = 12
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def byte_windows(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,7 +91,7 @@ class ByteConvNet:
                 np.add.at(total, owner[a:b] + start, self.probabilities(windows[a:b]) * sizes[a:b, None])
                 np.add.at(weight, owner[a:b] + start, sizes[a:b])
         total /= np.maximum(weight, 1)[:, None]
-        known = np.array([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+        known = np.array([bool(t and any(map(str.isalpha, t))) for t in texts], dtype=bool)
         names = [self.languages[i] if k else UNKNOWN for i, k in zip(total.argmax(1), known, strict=True)]
         return names, np.where(known, np.clip(total.max(1), 0, 1), 0.0)
 
@@ -155,7 +153,8 @@ def detect_language(docs: DataFrame, labelled: DataFrame, per_language: int = 25
     ``docs`` needs doc_id and text; ``labelled`` has (doc_id, label) of the rows to learn
     from. Returns doc_id, lang_pred and score, one row per input row. Null texts and
     texts without a letter are ``und`` with score 0, and so is every text when there is
-    nothing to learn from.
+    nothing to learn from. Number signs such as "½" are no letters. Stretches under 32 bytes
+    are not learned from, but are predicted like others. Repeated rows are predicted alike.
     """
     texts, languages = sample_windows(docs, labelled, per_language)
     model = docs.sparkSession.sparkContext.broadcast(fit_network(texts, languages) if texts else None)

@@ -33,6 +33,8 @@ from shoplens.llm.url_filter import bloom_level
 #: right results, a fuller table only orders lists less well.
 SLOT_BITS = 20
 LEVELS = 15
+#: Size from which a set's hashes are compared whole.
+WHOLE_HASHES = 1 << 14
 
 #: 64-bit parts of a set's parity signature.
 PARITY = [f"parity_{i}" for i in range(8)]
@@ -189,9 +191,9 @@ def _compare(pairs: DataFrame, docs: DataFrame, first_docs: DataFrame, width: in
     """The pairs (a, b) of set keys whose sets really are similar.
 
     Sets are made again from the texts of the documents concerned, which a Bloom filter
-    of bounded size picks out; its errors only cost time. Shingles travel as the upper
-    halves of their hashes: of all pairs, only those one shingle short of the threshold
-    could be misjudged, each with a chance far below one in a million at usual sizes.
+    of bounded size picks out; its errors only cost time. Shingles travel as whole hashes
+    in sets of ``WHOLE_HASHES`` and more, else as their upper halves: there only pairs one
+    shingle short of the threshold could be misjudged, at most one in sixteen of them.
 
     Sets are large beside their pairs, so a slice of all hash values is compared first:
     sets that differ too much within the slice cannot be similar as a whole. Unrelated
@@ -207,15 +209,29 @@ def _compare(pairs: DataFrame, docs: DataFrame, first_docs: DataFrame, width: in
     return _compare_slice(pairs, docs, first_docs, width, percent, 1.0)
 
 
+def _upper(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
+def _packed(hashes: np.ndarray, size: int) -> bytes:
+    """Hashes to be sent: whole in large sets, where halves would meet by chance."""
+    return (hashes if size >= WHOLE_HASHES else _upper(hashes)).tobytes()
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data, np.uint64 if size >= WHOLE_HASHES else np.uint32)
+
+
 def _compare_slice(pairs: DataFrame, docs: DataFrame, first_docs: DataFrame, width: int, percent: int, part: float) -> DataFrame:
     """The pairs that differ by no more than similar sets can in this part of all hashes."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, _, values, bounds in _sets(batch, width):
-                upper = (values >> np.uint64(32)).astype(np.uint32)
-                own = (upper[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
+                own = (values[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
+                own = (v[: np.searchsorted(v, np.uint64(int(part * 2**32) << 32))] if part < 1 else v for v in own)
                 yield pd.DataFrame({"key": _set_keys(values, bounds), "size": np.diff(bounds),
-                                    "shingles": [u[u < part * 2**32].tobytes() for u in own]}).drop_duplicates("key")
+                                    "shingles": [_packed(v, size) for v, size in zip(own, np.diff(bounds).tolist(), strict=True)],
+                                    }).drop_duplicates("key")
 
     def sets_of(side: str) -> DataFrame:
         concerned = stored(pairs.select(F.col(side).alias("key")).distinct().join(first_docs, "key")
@@ -228,7 +244,9 @@ def _compare_slice(pairs: DataFrame, docs: DataFrame, first_docs: DataFrame, wid
         for batch in batches:
             keep, sizes = np.zeros(len(batch), bool), (batch["size_a"] + batch["size_b"]).tolist()
             for i, (left, right) in enumerate(zip(batch["set_a"], batch["set_b"], strict=True)):
-                x, y = np.frombuffer(left, np.uint32), np.frombuffer(right, np.uint32)
+                x, y = _unpacked(left, batch["size_a"].iat[i]), _unpacked(right, batch["size_b"].iat[i])
+                if x.dtype != y.dtype:
+                    x, y = (_upper(v) if v.dtype == np.uint64 else v for v in (x, y))
                 both = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum()) if len(x) else 0
                 keep[i] = (len(x) + len(y) - 2 * both) * (100 + percent) <= sizes[i] * (100 - percent)
             yield batch.loc[keep, ["a", "b"]]

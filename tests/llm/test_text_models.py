@@ -90,3 +90,11 @@ def test_network_slopes_match_differences():
         w[at] = was - 1e-3
         assert (above - loss()) / 2e-3 == pytest.approx(slope[at], rel=1e-2, abs=1e-6)
         w[at] = was
+
+
+def test_number_signs_are_no_letters(spark):
+    texts = ["½ ²", "①", "42 _", "a plain line of words", "ب"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labelled = spark.createDataFrame([(3, "en")], "doc_id long, label string")
+    found = {r.doc_id: r.lang_pred for r in language_id.detect_language(docs, labelled).collect()}
+    assert found == {0: "und", 1: "und", 2: "und", 3: "en", 4: "en"}

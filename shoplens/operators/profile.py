@@ -26,7 +26,7 @@ def profile_table(name: str, table: DataFrame) -> DataFrame:
     exact = {c: F.unix_micros(c) if kind == "time" else F.col(c) for c, kind in kinds.items()}
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), exact[c].cast("string").alias("value")) for c in kinds])
     counted = table.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    value, blank = F.col("value"), F.col("value").rlike("^ *$")
+    value, blank = F.col("value"), F.col("value").rlike(r"\A *\z")
     padded = ~blank & (value.startswith(" ") | value.endswith(" "))
     count_of = lambda rows: F.sum(F.when(rows, F.col("n")).otherwise(0))
     columns = table.sparkSession.createDataFrame(list(kinds.items()), "column_name string, kind string")

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from shoplens.llm.samples import sample_texts
+from shoplens.llm.samples import fit_on_sample
 from shoplens.llm.text_arrays import batches_by_bytes, shingles, words
 
 FEATURES = ("letters", "capitals", "digits", "signs", "line breaks", "word length", "words",
@@ -151,15 +151,15 @@ def quality_scorer(docs: DataFrame, labelled: DataFrame, per_class: int = 2_000,
     longer than ``max_chars``. Null texts score as empty ones. Where only one label can be
     learned, every score is that label; with no labels at all it is 0.5.
     """
-    texts, labels = sample_texts(docs, labelled, per_class, max_chars)
-    found = np.array(labels, dtype=float)
-    constant = None if len(set(labels)) == 2 else float(found[0]) if len(found) else 0.5
-    model = None
-    if constant is None:
-        share = {row.label: row["count"] for row in labelled.dropna().groupBy("label").count().collect()}
-        model = fit_additive(text_features(texts), found, share[1] / sum(share.values()))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return lambda texts: np.full(len(texts), constant) if constant is not None else shared.value.score(texts)
+    share = {row.label: row["count"] for row in labelled.dropna().groupBy("label").count().collect()}
+
+    def fit(texts: list[str], labels: list[int]) -> AdditiveModel | float:
+        if len(set(labels)) < 2:
+            return float(labels[0]) if labels else 0.5
+        return fit_additive(text_features(texts), np.array(labels, dtype=float), share[1] / sum(share.values()))
+
+    model = docs.sparkSession.sparkContext.broadcast(fit_on_sample(docs, labelled, per_class, max_chars, fit))
+    return lambda texts: np.full(len(texts), model.value) if isinstance(model.value, float) else model.value.score(texts)
 
 
 def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,17 +37,22 @@ def pick_per_class(labelled: DataFrame, per_class: int) -> dict[int, object]:
     return {row.doc_id: row.label for row in chosen.orderBy("label", "place").collect()}
 
 
-def sample_texts(docs: DataFrame, labelled: DataFrame, per_class: int, max_chars: int) -> tuple[list[str], list]:
-    """Texts and classes of a class-balanced sample.
+def fit_on_sample(docs: DataFrame, labelled: DataFrame, per_class: int, max_chars: int, fit: Callable[[list[str], list], object]) -> object:
+    """What ``fit`` makes of the texts and classes of a class-balanced sample.
 
-    Only texts of at most ``max_chars`` characters are used, so the driver holds no
-    more than classes * per_class * max_chars characters.
+    Only texts of at most ``max_chars`` characters are used, so the one task that fits holds
+    no more than classes * per_class * max_chars characters. The driver gets only the model.
     """
     classes = pick_per_class(labelled, per_class)
-    rows = (docs.filter(F.col("doc_id").isin(list(classes)) & F.col("text").isNotNull()
-                        & (F.length("text") <= max_chars)).select("doc_id", "text").dropDuplicates(["doc_id"]).collect())
-    rows.sort(key=lambda row: row.doc_id)
-    return [row.text for row in rows], [classes[row.doc_id] for row in rows]
+    sample = docs.filter(F.col("doc_id").isin(list(classes)) & F.col("text").isNotNull()
+                         & (F.length("text") <= max_chars)).select("doc_id", "text").dropDuplicates(["doc_id"])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = sorted((row for batch in batches for row in zip(batch["doc_id"].tolist(), batch["text"].tolist(), strict=True)))
+        yield pd.DataFrame({"model": [pickle.dumps(fit([text for _, text in rows], [classes[doc_id] for doc_id, _ in rows]))]})
+
+    fitted = sample.repartition(1).mapInPandas(run, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else fit([], [])
 
 
 def filter_texts(docs: DataFrame, keep: Callable[[list[str | None]], np.ndarray]) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from shoplens.llm.samples import sample_texts
+from shoplens.llm.samples import fit_on_sample
 from shoplens.llm.text_arrays import MIX_1, HashLookup, Words, all_lower_words, batches_by_bytes, lower_words, mix
 
 WINDOW, STRIDE = 32, 16
@@ -271,10 +271,11 @@ def toxicity_scorer(docs: DataFrame, labelled: DataFrame, per_class: int = 1_500
     longer than ``max_chars``. Null texts and texts without words score 0. Where only one
     label can be learned, every score is that label; with no labels at all it is 0.
     """
-    texts, labels = sample_texts(docs, labelled, per_class, max_chars)
-    constant = None if len(set(labels)) == 2 else float(max(labels, default=0))
-    model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(texts, labels) if constant is None else None)
-    return lambda texts: np.full(len(texts), constant) if constant is not None else model.value.score(texts)
+    def fit(texts: list[str], labels: list[int]) -> ToxicityModel | float:
+        return fit_toxicity(texts, labels) if len(set(labels)) == 2 else float(max(labels, default=0))
+
+    model = docs.sparkSession.sparkContext.broadcast(fit_on_sample(docs, labelled, per_class, max_chars, fit))
+    return lambda texts: np.full(len(texts), model.value) if isinstance(model.value, float) else model.value.score(texts)
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -49,3 +49,10 @@ def test_merged_customers_take_their_orders_along(spark, sf_tiny):
     tables = Tables.load(spark, sf_tiny)
     known = catalog.order_current_state(spark, sf_tiny).join(tables.customers.select("customer_id").distinct(), "customer_id")
     assert merged.agg(F.sum("orders_count")).first()[0] == known.count()
+
+
+def test_only_spaces_and_empty_text_are_blank(spark):
+    # Made-up values.
+    table = spark.createDataFrame([("",), ("  ",), ("\n",), (" \n",), (" a",), (None,)], "x string")
+    row = profile_table("t", table).first()
+    assert (row.row_count, row.null_count, row.blank_count, row.padded_count) == (6, 1, 2, 2)

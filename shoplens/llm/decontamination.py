@@ -1,9 +1,11 @@
-"""Find benchmark passages in training documents by short shared runs of words.
+"""Find benchmark passages in training documents by spaced seeds.
 
-However the different words of a passage are spread, some run of equal words between them
-has a least length, which follows from the item's length. Every run of that length is a
-seed. Where a document and a benchmark item share a seed, they are laid side by side and
-compared word by word, which rejects chance matches.
+A mask names the words of a short window that count; the others may differ. The counting
+words of every window are hashed, in documents and benchmark items alike. Where both share
+a hash they are laid side by side and compared word by word, which rejects chance matches.
+
+The masks are chosen so that no passage escapes them: however its different words are
+spread, at least one window has only equal words where some mask counts them.
 """
 
 from __future__ import annotations
@@ -23,6 +25,17 @@ from shoplens.llm.text_arrays import MIX_2, HashLookup, Words, batches_by_bytes,
 
 #: A stretch scores 1 for each equal word and loses this much for each different one.
 PENALTY = 2
+#: Masks by the score that an item's passages need: 1 for a word that counts, 0 for one that
+#: may differ. Higher scores use the last entry.
+MASKS = {
+    1: ("1",),
+    2: ("11",),
+    3: ("111",),
+    4: ("1111", "10111"),
+    5: ("11111", "110111", "101111"),
+    6: ("11111", "110111", "1101011"),
+    7: ("101111", "10111001"),
+}
 #: Words compared at once when items are laid beside documents.
 CELLS = 1 << 20
 HITS = "doc_id long, item_id long, matched_words int, item_words int, first_word long"
@@ -33,23 +46,13 @@ def least_score(item_words: int, enough: int) -> int:
     return math.ceil(min(enough, 0.6 * item_words))
 
 
-def sure_run(item_words: int, enough: int) -> int:
-    """Equal words in a row that every passage of an item holds somewhere.
-
-    A passage with k different words has at least ``least_score`` + PENALTY * k equal
-    ones, in at most k + 1 runs.
-    """
-    score = least_score(item_words, enough)
-    most = (item_words - score) // (PENALTY + 1)
-    return min(-(-(score + PENALTY * k) // (k + 1)) for k in range(most + 1))
-
-
-def seeds(hashes: np.ndarray, length: int) -> np.ndarray:
-    """The seed of ``length`` words that starts at each word, as far as it fits."""
-    size = max(0, len(hashes) - length + 1)
-    rolled = np.full(size, length, np.uint64)
-    for place in range(length):
-        rolled = rolled * MIX_2 + hashes[place:place + size]
+def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
+    """The hash of the words that ``mask`` counts, for each window that it fits in."""
+    size = max(0, len(hashes) - len(mask) + 1)
+    rolled = np.zeros(size, np.uint64)
+    for place, counts in enumerate(mask):
+        if counts == "1":
+            rolled = rolled * MIX_2 + hashes[place:place + size]
     return mix(rolled)
 
 
@@ -61,37 +64,36 @@ def spread(each: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class SeedIndex:
-    """Seeds of a block of benchmark items, by length, and the items' words."""
+    """Seeds of a block of benchmark items, by mask, and the items' words."""
 
     item_ids: np.ndarray
     hashes: np.ndarray
     bounds: np.ndarray
     scores: np.ndarray
-    lengths: dict[int, tuple[HashLookup, np.ndarray, np.ndarray]]
+    masks: dict[str, tuple[HashLookup, np.ndarray, np.ndarray]]
 
     @classmethod
     def build(cls, item_ids: Sequence[int], texts: Sequence[str], enough: int) -> SeedIndex:
         found = lower_words(texts)
-        rows: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        scores = [least_score(n, enough) for n in found.counts.tolist()]
+        rows: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
         for item, (first, last) in enumerate(zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist(), strict=True)):
-            if last > first:
-                length = sure_run(last - first, enough)
-                own = seeds(found.hashes[first:last], length)
-                rows.setdefault(length, []).append((own, np.stack([np.full(len(own), item), np.arange(len(own))], 1)))
-        lengths = {}
-        for length, parts in rows.items():
+            for mask in MASKS[min(scores[item], max(MASKS))] if last > first else ():
+                own = seeds(found.hashes[first:last], mask)
+                rows.setdefault(mask, []).append((own, np.stack([np.full(len(own), item), np.arange(len(own))], 1)))
+        masks = {}
+        for mask, parts in rows.items():
             values, sources = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
             order = np.argsort(values, kind="stable")
             distinct, first = np.unique(values[order], return_index=True)
-            lengths[length] = (HashLookup(distinct), np.append(first, len(order)), sources[order])
-        scores = np.array([least_score(n, enough) for n in found.counts.tolist()])
-        return cls(np.asarray(item_ids), found.hashes, found.bounds, scores, lengths)
+            masks[mask] = (HashLookup(distinct), np.append(first, len(order)), sources[order])
+        return cls(np.asarray(item_ids), found.hashes, found.bounds, np.array(scores), masks)
 
     def alignments(self, found: Words) -> Iterator[np.ndarray]:
-        """Distinct (text, item, word at which the item would start) of the shared seeds
-        of each length, in blocks."""
-        for length, (lookup, first, sources) in self.lengths.items():
-            where, at = lookup.find(seeds(found.hashes, length))
+        """Distinct (text, item, word at which the item would start) of the seeds shared
+        under each mask, in blocks."""
+        for mask, (lookup, first, sources) in self.masks.items():
+            where, at = lookup.find(seeds(found.hashes, mask))
             each = first[at + 1] - first[at]
             blocks = np.cumsum(each) // CELLS
             for block in np.unique(blocks):

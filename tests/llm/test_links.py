@@ -114,11 +114,36 @@ def test_replaced_words_do_not_hide_a_passage(spark):
     assert decontamination.find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_passage_deep_inside_a_very_long_text_is_found(spark):
+    # Made-up item and document.
+    item, filler = [f"term{i}" for i in range(20)], [f"word{i % 977}" for i in range(400_000)]
+    docs = spark.createDataFrame([(1, " ".join(filler[:300_000] + item + filler))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.find_contamination(docs, benchmark).collect()] == [(1, 7, 20, 20, 300_000)]
+
+
 def best_stretch(equal):
     """The highest sum over any stretch, 1 for an equal word and -2 for another."""
     return max(sum(1 if e else -2 for e in equal[a:b]) for a in range(len(equal)) for b in range(a + 1, len(equal) + 1))
 
 
+@pytest.mark.parametrize("score", range(1, 15))
+def test_no_passage_escapes_the_masks(score):
+    """Extend every pattern of equal and different words that no mask has hit yet, known by
+    its last words and its score, until none is left. None may reach the score."""
+    masks = [int(mask, 2) for mask in decontamination.MASKS[min(score, max(decontamination.MASKS))]]
+    recent = (1 << max(mask.bit_length() for mask in masks)) - 1
+    known, fresh = set(), {(0, 0)}
+    while fresh:
+        known |= fresh
+        equal = {((last << 1 | 1) & recent, total + 1) for last, total in fresh}
+        missed = {(last, total) for last, total in equal if not any(last & mask == mask for mask in masks)}
+        assert all(total < score for _, total in missed)
+        # A passage never starts with a part that scores 0 or less: it would do without it.
+        other = {(last << 1 & recent, total - decontamination.PENALTY) for last, total in fresh if total > decontamination.PENALTY}
+        fresh = (missed | other) - known
+
+
 def test_every_passage_of_an_item_is_found():
     # Made-up items; each text holds one with some words replaced.
     rng = random.Random(6)

@@ -8,14 +8,16 @@ Every check aggregates before it joins: foreign-key values are counted per value
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.dates import bad_date_text, strict_date
-from shoplens.functions.money import MONEY, cents
+from shoplens.functions.money import cents
 from shoplens.operators.prepare import current_orders, lines_once
 from shoplens.schemas import DECLARED, FOREIGN_KEYS, PRIMARY_KEYS, RATING_RANGE, REQUIRED
 
@@ -29,9 +31,42 @@ def _violations(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
                      F.col("n_rows").cast("bigint").alias("n_rows"))
 
 
-def empty_violations(spark) -> DataFrame:
-    return spark.createDataFrame([], "table_name string, rule string, column_name string, "
-                                     "value string, n_rows bigint")
+class RowRule(NamedTuple):
+    """A rule that one row breaks by itself. ``value`` is the text reported for it."""
+
+    rule: str
+    column: str
+    broken: Column
+    value: Column
+
+
+def row_rules(table: str, df: DataFrame) -> list[RowRule]:
+    """Required values, ranges and casts of one table."""
+    rules = [RowRule("not_null", c, F.col(c).isNull(), F.lit(None).cast("string"))
+             for c in (PRIMARY_KEYS[table], *REQUIRED[table])]
+    if table == "reviews":
+        rating = F.col("rating")
+        rules.append(RowRule("range", "rating", rating.isNotNull() & ~rating.between(*RATING_RANGE), rating.cast("string")))
+    return rules + cast_rules(table, df)
+
+
+def broken_rules(df: DataFrame, rules: Sequence[RowRule], *keep: Column) -> DataFrame:
+    """One row per broken rule (rule, column_name, value), after the columns ``keep``.
+
+    The table is read once for all rules. Only rows that break one are expanded.
+    """
+    found = [F.when(r.broken, F.struct(F.lit(r.rule).alias("rule"), F.lit(r.column).alias("column_name"), r.value.alias("value")))
+             for r in rules]
+    return (df.where(reduce(Column.__or__, (r.broken for r in rules)))
+            .select(*keep, F.inline(F.array_compact(F.array(*found)))))
+
+
+def check_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Broken required values, ranges and casts of all tables, with their row counts."""
+    return reduce(DataFrame.unionByName, [
+        broken_rules(tables[table], row_rules(table, tables[table]))
+        .groupBy(F.lit(table).alias("table_name"), "rule", "column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+        for table in PRIMARY_KEYS])
 
 
 def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
@@ -104,67 +139,45 @@ def conform(table: str, df: DataFrame) -> DataFrame:
             cols.append(c)
         elif isinstance(field.dataType, T.DateType):
             cols.append(strict_date(c).alias(field.name))
-        elif field.dataType == MONEY:
-            cols.append(c.try_cast(MONEY).alias(field.name))
         else:
             cols.append(c.try_cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 
-def _failing(table: str, df: DataFrame) -> list[tuple[str, DataFrame]]:
-    """Per declared column, the raw rows whose value fails its cast."""
+def cast_rules(table: str, df: DataFrame) -> list[RowRule]:
+    """A rule per declared column whose raw values can fail their cast."""
     raw_types = dict(df.dtypes)
-    out = []
+    rules = []
     for field in DECLARED[table].fields:
         c = F.col(field.name)
         if isinstance(field.dataType, T.DateType):
             bad = bad_date_text(c)
         elif raw_types.get(field.name) == field.dataType.simpleString():
             continue
-        elif field.dataType == MONEY:
-            bad = c.isNotNull() & c.try_cast(MONEY).isNull()
         else:
             bad = c.isNotNull() & c.try_cast(field.dataType).isNull()
-        out.append((field.name, df.where(bad)))
-    return out
+        rules.append(RowRule("cast", field.name, bad, c.cast("string")))
+    return rules
 
 
 def cast_failures(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table, row key, column and raw text of a value failing its cast."""
-    spark = next(iter(tables.values())).sparkSession
     parts = []
-    for table in PRIMARY_KEYS:
-        key = PRIMARY_KEYS[table]
-        for column, rows in _failing(table, tables[table]):
-            parts.append(rows.select(F.lit(table).alias("table_name"),
-                                     F.col(key).cast("bigint").alias("row_key"),
-                                     F.lit(column).alias("column_name"),
-                                     F.col(column).cast("string").alias("value")).distinct())
+    for table, key in PRIMARY_KEYS.items():
+        if rules := cast_rules(table, tables[table]):
+            failed = broken_rules(tables[table], rules, F.col(key).cast("bigint").alias("row_key"))
+            parts.append(failed.select(F.lit(table).alias("table_name"), "row_key", "column_name", "value").distinct())
     if not parts:
+        spark = next(iter(tables.values())).sparkSession
         return spark.createDataFrame([], "table_name string, row_key bigint, column_name string, value string")
     return reduce(DataFrame.unionByName, parts)
 
 
-def check_casts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Cast failures as violations: one row per table, column and raw value, rows counted."""
-    spark = next(iter(tables.values())).sparkSession
-    parts = []
-    for table in PRIMARY_KEYS:
-        for column, rows in _failing(table, tables[table]):
-            counts = rows.groupBy(F.col(column).cast("string").alias("value")).agg(
-                F.count(F.lit(1)).alias("n_rows"))
-            parts.append(_violations(counts, table, "cast", column))
-    if not parts:
-        return empty_violations(spark)
-    return reduce(DataFrame.unionByName, parts)
-
-
 def all_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Every integrity violation of the five tables in one result."""
     return reduce(DataFrame.unionByName, [
         check_primary_key(tables), check_unique_email(tables["customers"]),
-        check_not_null(tables), check_rating_range(tables["reviews"]),
-        check_foreign_key(tables), check_casts(tables)])
+        check_foreign_key(tables), check_rows(tables)])
 
 
 def check_line_subtotals(order_items: DataFrame) -> DataFrame:

@@ -43,6 +43,12 @@ def test_scans_read_only_needed_columns(spark, sf_tiny):
     assert "description" not in plan and "review_text" not in plan
 
 
+def test_violations_read_each_table_once_for_row_rules(spark, sf_tiny):
+    """Other scans read a single key, email or relationship column."""
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", physical(catalog.all_violations(spark, sf_tiny)))
+    assert sum("," in columns for columns in schemas) == 5
+
+
 def _tree(plan: str) -> list[tuple[int, str]]:
     nodes = []
     for line in plan.splitlines():

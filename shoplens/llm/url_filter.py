@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from shoplens.session import stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: First "://", then the host, then the path up to a query or fragment.
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+#: Size of a Bloom filter for each key that it encodes.
+BITS_PER_KEY = 10
 
 
 def url_host(url: Column) -> Column:
@@ -88,29 +91,19 @@ def bloom_level(keys: DataFrame, bits: int, seed: int, hashes: int) -> BloomLeve
     return BloomLevel(stored(packed.select(F.col("all.value").alias("words")), "bloom"), bits, seed, hashes)
 
 
-def bloom_cascade(listed: DataFrame, universe: DataFrame, bits_per_key: int = 10, hashes: int = 4,
-                  max_bits: int = 1 << 27) -> list[BloomLevel] | None:
-    """Filters that separate ``listed`` from the rest of ``universe`` without error.
+def bloom_cascade(listed: DataFrame, others: DataFrame, hashes: int = 4) -> list[BloomLevel]:
+    """Filters that separate the ``listed`` keys from all ``others`` without error.
 
-    Both have one column, ``key``. Listed keys outside the universe are left out. Each
-    level stores only the level before's errors, so sizes fall fast. Returns None when
-    a level would need more than ``max_bits`` bits, which every task would have to hold.
+    Both have one column, ``key``, without repeats. Each level stores only the level
+    before's errors, so sizes fall fast.
     """
-    universe = stored(universe.filter("key is not null").distinct(), "keys")
-    inside = stored(universe.join(listed.distinct(), "key", "left_semi"), "listed")
-    outside = universe.join(inside, "key", "left_anti")
     levels: list[BloomLevel] = []
-    encode, against = inside, outside
-    while True:
-        count = encode.count()
-        if not count:
-            return levels
-        bits = 64 * -(-count * bits_per_key // 64)
-        if bits > max_bits:
-            return None
-        level = bloom_level(encode, bits, len(levels), hashes)
+    encode, against = listed, others
+    while count := encode.count():
+        level = bloom_level(encode, 64 * -(-count * BITS_PER_KEY // 64), len(levels), hashes)
         levels.append(level)
         encode, against = stored(against.filter(level.has(F.col("key"))), "bloom-errors"), encode
+    return levels
 
 
 def in_cascade(levels: Sequence[BloomLevel], key: Column) -> Column:
@@ -121,29 +114,53 @@ def in_cascade(levels: Sequence[BloomLevel], key: Column) -> Column:
     return verdict
 
 
+def mark_listed(rows: DataFrame, column: str, listed: DataFrame, max_bits: int = 1 << 27) -> DataFrame:
+    """Add ``listed``: whether ``column``, which holds no null, is a ``key`` of ``listed``.
+
+    Every task holds a filter whole. Keys that would need one of much more than ``max_bits``
+    bits are dealt into parts by hash, each with a cascade of its own. The rows are then written
+    once, in order of their part, and each part reads only its own.
+    """
+    universe = stored(rows.select(F.col(column).alias("key")).distinct(), "keys")
+    inside = stored(universe.join(listed.distinct(), "key", "left_semi"), "listed")
+    outside = universe.join(inside, "key", "left_anti")
+    # The second level encodes the first one's errors, fewer than one in fifty other keys.
+    most = max(inside.count(), universe.count() // 50)
+    parts = max(1, -(-most * BITS_PER_KEY // max_bits))
+    if parts == 1:
+        return rows.withColumn("listed", in_cascade(bloom_cascade(inside, outside), F.col(column)))
+
+    def part(key: str) -> Column:
+        return F.pmod(F.xxhash64(key, F.lit("part")), F.lit(parts))
+
+    ordered = stored(rows.select(part(column).alias("part"), F.struct("*").alias("row")).sortWithinPartitions("part"), "parts")
+    marked = []
+    for number in range(parts):
+        levels = bloom_cascade(inside.filter(part("key") == number), outside.filter(part("key") == number))
+        own = ordered.filter(F.col("part") == number).select("row.*")
+        # Written at once, so that the driver plans with one part's filters at a time.
+        marked.append(stored(own.withColumn("listed", in_cascade(levels, F.col(column))), "marked"))
+    return reduce(DataFrame.unionAll, marked)
+
+
 def hosts_with_terms(hosts: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Hosts (column ``key``) one of whose labels has a term between hyphens or alone."""
     pattern = r"(^|[.-])(" + "|".join(terms) + r")([.-]|$)"
     return hosts.filter(F.col("key").rlike(pattern))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], blocked_hosts: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], blocked_hosts: DataFrame, max_bits: int = 1 << 27) -> DataFrame:
     """Allow or block every url: by its longest rule, else by the list of blocked hosts.
 
     ``pages`` needs page_id and url; ``blocked_hosts`` has one column, ``key``. Returns
     page_id, host, path, rule, verdict and ``listed``. A null url or one without
     ``://`` has empty host and path, fits no rule and is allowed unless the empty host is
-    listed. Repeated rows are judged alike. With a list too long for a filter of bounded
-    size, membership comes from a join instead.
+    listed. Repeated rows are judged alike, and an empty table gives an empty one. A list too
+    long for filters of about ``max_bits`` bits is judged in parts.
     """
     url = F.col("url")
     parts = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
-    levels = bloom_cascade(blocked_hosts, parts.select(F.col("host").alias("key")))
-    if levels is None:
-        marked = (parts.join(blocked_hosts.distinct().select(F.col("key").alias("host"), F.lit(True).alias("found")), "host", "left")
-                  .withColumn("listed", F.coalesce("found", F.lit(False))))
-    else:
-        marked = parts.withColumn("listed", in_cascade(levels, F.col("host")))
+    marked = mark_listed(parts, "host", blocked_hosts, max_bits)
     site, verdict = longest_rule(rules, F.col("host"), F.col("path"))
     return marked.select("page_id", "host", "path", site.alias("rule"),
                          F.coalesce(verdict, F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"), "listed")

@@ -39,22 +39,29 @@ def test_odd_documents_in_a_mixture(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
 
-def test_url_rules_and_cascade(spark):
+@pytest.mark.parametrize("max_bits", [1 << 27, 1500])  # the second deals the list into three parts
+def test_url_rules_and_cascade(spark, max_bits):
     hosts = [f"h{i}.test" for i in range(3000)]
     blocked = set(hosts[::7])
     odd = [(9001, None), (9002, "no scheme"), (9003, "http://EXAMPLE.org/en/12?q"), (9004, "https://a.example.org/es/x#y"),
            (9005, "http://notexample.org/es/"), (9006, "http://x.com/de/a"), (9007, "http://x.org")]
     pages = spark.createDataFrame([(i, f"http://{h}/p") for i, h in enumerate(hosts)] + odd, "page_id long, url string")
     listed = spark.createDataFrame([(h,) for h in sorted(blocked)], "key string")
-    for max_bits in (1 << 27, 64):  # the second is too small for any filter
-        assert (url_filter.bloom_cascade(listed, pages.select(url_filter.url_host(F.col("url")).alias("key")), max_bits=max_bits) is None) == (max_bits == 64)
-    rows = {r.page_id: r for r in url_filter.judge_urls(pages, jobs.URL_RULES, listed).collect()}
+    rows = {r.page_id: r for r in url_filter.judge_urls(pages, jobs.URL_RULES, listed, max_bits).collect()}
+    assert len(rows) == len(hosts) + len(odd)
     assert all((rows[i].verdict == "block") == (h in blocked) for i, h in enumerate(hosts))
     assert [(rows[i].rule, rows[i].verdict) for i, _ in odd] == [
         (None, "allow"), (None, "allow"), ("example.org/en/1", "block"), ("example.org/es/", "block"),
         ("org/", "allow"), ("com/de/", "block"), (None, "allow")]
 
 
+def test_no_pages_and_no_listed_hosts(spark):
+    pages = spark.createDataFrame([(1, "http://a.test/"), (1, "http://a.test/")], "page_id long, url string")
+    nothing = spark.createDataFrame([], "key string")
+    assert [r.verdict for r in url_filter.judge_urls(pages, jobs.URL_RULES, nothing).collect()] == ["allow", "allow"]
+    assert url_filter.judge_urls(pages.limit(0), jobs.URL_RULES, nothing).count() == 0
+
+
 def test_archives_return_every_payload(spark):
     # Made-up pages; the long one spans many segments and holds what separates records.
     long = "é\r\n\r\nWARC/1.1\r\n" * 20_000

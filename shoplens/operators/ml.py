@@ -120,8 +120,11 @@ def product_recommendations(reviews: DataFrame, products: DataFrame, n: int = 10
               .join(items, "product_id_number")
               .select("taste", "product_id", F.aggregate(F.zip_with("features", "centre", lambda x, y: x * y),
                                                          F.lit(0.0), lambda s, x: s + x).alias("score")))
-    best_first = Window.partitionBy("taste").orderBy(F.col("score").desc(), "product_id")
-    ranking = scores.withColumn("place", F.row_number().over(best_first))
+    # One order over all groups, so that no task has to rank a whole catalogue.
+    ordered = with_position(scores, [F.col("taste"), F.col("score").desc(), F.col("product_id")])
+    starts = ordered.groupBy("taste").agg(F.min("position").alias("start"))
+    ranking = ordered.join(F.broadcast(starts), "taste").select(
+        "taste", "product_id", "score", (F.col("position") - F.col("start") + 1).cast("int").alias("place"))
     reviewed = ratings.groupBy("customer_id").agg(F.count(F.lit(1)).cast("int").alias("reviewed"))
     places = (groups.transform(users).select(F.col("id").alias("customer_id_number"), "taste")
               .join(customers, "customer_id_number").join(reviewed, "customer_id")

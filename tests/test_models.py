@@ -50,6 +50,10 @@ def test_recommendations_are_unreviewed_catalogue_products(spark, tables):
     assert recs.join(tables.products.select("product_id"), "product_id", "left_anti").count() == 0
     per = recs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r")).collect()
     assert per and all(r.n == r.r <= 10 for r in per)
+    scores = {}
+    for r in recs.orderBy("customer_id", "rank").collect():
+        scores.setdefault(r.customer_id, []).append(r.score)
+    assert all(own == sorted(own, reverse=True) for own in scores.values())
 
 
 def test_large_ids_get_recommendations(spark, tables):

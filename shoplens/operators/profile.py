@@ -18,31 +18,28 @@ def _kind(data_type: T.DataType) -> str:
 def profile_table(name: str, table: DataFrame) -> DataFrame:
     """Rows, nulls, distinct values and range of each column; for text also blank and padded values.
 
-    One scan turns every row into one (column, value) pair per column. Pairs are counted
-    before anything else, so a frequent value is one row per task, and distinct values
-    are exact without a pass per column.
+    Each column is read on its own and its equal values are counted first, so a frequent
+    value is one row per task, no task holds more than one column's values of its part of
+    the table, and all measures are plain sums and ranges over distinct values.
     """
-    kinds = {f.name: _kind(f.dataType) for f in table.schema.fields}
-    exact = {c: F.unix_micros(c) if kind == "time" else F.col(c) for c, kind in kinds.items()}
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), exact[c].cast("string").alias("value")) for c in kinds])
-    counted = table.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    return reduce(DataFrame.unionByName, [_profile_column(name, table, f.name, _kind(f.dataType)) for f in table.schema.fields])
+
+
+def _profile_column(name: str, table: DataFrame, column: str, kind: str) -> DataFrame:
+    exact = F.unix_micros(column) if kind == "time" else F.col(column)
+    counted = table.select(exact.cast("string").alias("value")).groupBy("value").agg(F.count("*").alias("n"))
     value, blank = F.col("value"), F.col("value").rlike(r"\A *\z")
     padded = ~blank & (value.startswith(" ") | value.endswith(" "))
-    count_of = lambda rows: F.sum(F.when(rows, F.col("n")).otherwise(0))
-    columns = table.sparkSession.createDataFrame(list(kinds.items()), "column_name string, kind string")
-    found = columns.join(counted, "column_name", "left").groupBy("column_name", "kind").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"), count_of(value.isNull()).alias("null_count"),
-        F.count("value").alias("distinct_count"), count_of(blank).alias("blank_count"), count_of(padded).alias("padded_count"),
-        F.min("value").alias("min_text"), F.max("value").alias("max_text"),
-        *[low_high(F.when(F.col("kind") == "number", value.try_cast("double"))).alias(f"{end}_number")
-          for end, low_high in (("min", F.min), ("max", F.max))],
-        *[low_high(F.when(F.col("kind") == "time", F.timestamp_micros(value.try_cast("bigint")))).alias(f"{end}_time")
-          for end, low_high in (("min", F.min), ("max", F.max))])
-    text_only = [F.when(F.col("kind") == "text", F.col(c)).alias(c) for c in ("blank_count", "padded_count", "min_text", "max_text")]
-    # An empty table's columns meet no value: what looks like a null there is none.
-    nulls = F.when(F.col("row_count") > 0, F.col("null_count")).otherwise(0).alias("null_count")
-    return found.select(F.lit(name).alias("table_name"), "column_name", "row_count", nulls, "distinct_count", *text_only,
-                        "min_number", "max_number", "min_time", "max_time")
+    count_of = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0))
+    measured = lambda of_kind, measure, data_type: (measure if kind == of_kind else F.lit(None)).cast(data_type)
+    number, time = value.try_cast("double"), F.timestamp_micros(value.try_cast("bigint"))
+    return counted.agg(
+        count_of(F.lit(True)).alias("row_count"), count_of(value.isNull()).alias("null_count"), F.count("value").alias("distinct_count"),
+        measured("text", count_of(blank), "bigint").alias("blank_count"), measured("text", count_of(padded), "bigint").alias("padded_count"),
+        measured("text", F.min(value), "string").alias("min_text"), measured("text", F.max(value), "string").alias("max_text"),
+        measured("number", F.min(number), "double").alias("min_number"), measured("number", F.max(number), "double").alias("max_number"),
+        measured("time", F.min(time), "timestamp").alias("min_time"), measured("time", F.max(time), "timestamp").alias("max_time"),
+    ).select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "*")
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:

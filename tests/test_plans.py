@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from shoplens.operators.profile import profile_table
 from shoplens.plans import catalog
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -73,3 +74,8 @@ def test_product_performance_joins_only_aggregated_sides(spark, sf_tiny):
             first_join = next(k for k, t in enumerate(path) if t.startswith("Join"))
             assert any(t.startswith("Aggregate") for t in path[:first_join]), path
     assert checked == 2
+
+
+def test_profiles_join_no_values(spark):
+    """A join by column name would send all values of a column to one task."""
+    assert "Join" not in physical(profile_table("t", spark.range(9)))

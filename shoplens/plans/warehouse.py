@@ -7,7 +7,9 @@ checkpoint folder, and returns its result from what it stored.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -144,18 +146,37 @@ def sales_cube(spark: SparkSession, tables: Tables) -> DataFrame:
     """Revenue, units, orders and buyers for every combination of month, category and customer state.
 
     Subtotals over any of the three are rows of their own; ``grouped_by`` names the levels
-    that a row keeps apart. Lines are first summed per order within the finest level.
+    that a row keeps apart. An order has one month and one customer, a customer one state, so
+    their distinct counts add up over these levels. Only over the others are ids counted anew.
     """
     facts = sales_fact_table(spark, tables).withColumn("month", month_text("order_date"))
-    fine = facts.groupBy(*CUBE_LEVELS, "order_id", "customer_id").agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units"))
-    cube = fine.cube(*CUBE_LEVELS).agg(
-        F.grouping_id().alias("without"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("units").cast("bigint").alias("units"),
-        F.count_distinct("order_id").alias("orders_count"), F.count_distinct("customer_id").alias("buyers"))
+    sums = facts.groupBy(*CUBE_LEVELS).agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units"))
+    parts = [_subtotals(sums, CUBE_LEVELS, ())]
+    for column, count, own in (("order_id", "orders_count", ("month", "customer_state")), ("customer_id", "buyers", ("customer_state",))):
+        for others in _subsets([level for level in CUBE_LEVELS if level not in own]):
+            ids = facts.where(F.col(column).isNotNull()).select(column, *own, *others).distinct()
+            parts.append(_subtotals(ids.groupBy(*own, *others).agg(F.count("*").alias(count)), own, others))
+    cube = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("without", *CUBE_LEVELS).agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("units").cast("bigint").alias("units"),
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders_count", "buyers")))
     kept = [F.when(F.col("without").bitwiseAND(4 >> place) == 0, F.lit(level)) for place, level in enumerate(CUBE_LEVELS)]
     named = F.when(F.col("without") == 7, "all").otherwise(F.concat_ws(",", *kept))
     return cube.select(named.alias("grouped_by"), *CUBE_LEVELS, "revenue", "units", "orders_count", "buyers")
 
 
+def _subsets(levels: Sequence[str]) -> list[tuple[str, ...]]:
+    return [subset for size in range(len(levels) + 1) for subset in combinations(levels, size)]
+
+
+def _subtotals(sums: DataFrame, over: Sequence[str], kept: Sequence[str]) -> DataFrame:
+    """``sums`` added up over every subset of the levels ``over``, always apart by the levels ``kept``."""
+    measures = [c for c in sums.columns if c not in CUBE_LEVELS]
+    missing = {level: F.lit(None).cast("string") for level in CUBE_LEVELS if level not in sums.columns}
+    groups = [[F.col(level) for level in (*subset, *kept)] for subset in _subsets(over)]
+    return (sums.withColumns(missing).groupingSets(groups, *CUBE_LEVELS)
+            .agg(F.grouping_id().alias("without"), *(F.sum(c).alias(c) for c in measures)))
+
+
 def active_customers(spark: SparkSession, tables: Tables, out_dir: str | None = None,
                      windows: tuple[int, ...] = (1, 7, 30, 365)) -> DataFrame:
     """Distinct buyers of every order day and of the ``windows`` of days that end with it.

@@ -79,3 +79,8 @@ def test_product_performance_joins_only_aggregated_sides(spark, sf_tiny):
 def test_profiles_join_no_values(spark):
     """A join by column name would send all values of a column to one task."""
     assert "Join" not in physical(profile_table("t", spark.range(9)))
+
+
+def test_cube_copies_no_rows_of_single_orders(spark, sf_tiny):
+    expanded = [line for line in optimized(catalog.sales_cube(spark, sf_tiny)).splitlines() if "Expand" in line]
+    assert expanded and not any("order_id#" in line or "customer_id#" in line for line in expanded)

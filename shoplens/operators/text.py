@@ -19,15 +19,17 @@ COMPLAINT_KEYWORDS = ("broken", "refund", "leaking", "returned")
 def review_word_frequencies(reviews: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words per rating 1-5 with occurrences and reviews holding them.
 
-    Words are first counted per review, so the per-word totals are plain sums:
-    a very common word never funnels all its reviews into one task.
+    A review gives one row per word and one per different word, so both totals are plain
+    sums: a task holds a row per word of the language, not per word of each review.
     """
-    per_review = (reviews_once(reviews, "rating", "review_text")
-                  .where(F.col("review_text").isNotNull() & F.col("rating").between(1, 5))
-                  .select("review_id", "rating", F.explode(words("review_text")).alias("word"))
-                  .groupBy("review_id", "rating", "word").agg(F.count(F.lit(1)).alias("n")))
-    totals = per_review.groupBy("rating", "word").agg(
-        F.sum("n").cast("bigint").alias("count"), F.count(F.lit(1)).alias("reviews"))
+    texts = (reviews_once(reviews, "rating", "review_text")
+             .where(F.col("review_text").isNotNull() & F.col("rating").between(1, 5))
+             .select("rating", words("review_text").alias("words")))
+    counted = lambda found, count, holds: F.transform(
+        found, lambda word: F.struct(word.alias("word"), F.lit(count).alias("count"), F.lit(holds).alias("reviews")))
+    totals = (texts.select("rating", F.inline(F.concat(counted(F.col("words"), 1, 0), counted(F.array_distinct("words"), 0, 1))))
+              .groupBy("rating", "word")
+              .agg(F.sum("count").cast("bigint").alias("count"), F.sum("reviews").cast("bigint").alias("reviews")))
     w = Window.partitionBy("rating").orderBy(F.col("count").desc(), F.col("word"))
     return (totals.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)

@@ -84,3 +84,7 @@ def test_profiles_join_no_values(spark):
 def test_cube_copies_no_rows_of_single_orders(spark, sf_tiny):
     expanded = [line for line in optimized(catalog.sales_cube(spark, sf_tiny)).splitlines() if "Expand" in line]
     assert expanded and not any("order_id#" in line or "customer_id#" in line for line in expanded)
+
+
+def test_words_are_not_grouped_by_review(spark, sf_tiny):
+    assert not re.search(r"Aggregate \[review_id#[^]]*word#", optimized(catalog.review_word_frequencies(spark, sf_tiny)))

@@ -6,11 +6,15 @@ buckets it touches; the files of all others stay as they are.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.session import MISSING
 
@@ -37,6 +41,25 @@ class KeyedStore:
                 raise
             return None
 
+    @contextmanager
+    def _table(self, schema: StructType) -> Iterator[str]:
+        """The stored rows under a passing name in the catalog.
+
+        Spark knows the buckets of catalog tables only. A merge then reads each bucket in
+        one task, and only the batch is shuffled. Dropping the name leaves the files.
+        """
+        name = f"keyed_store_{uuid.uuid4().hex}"
+        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+                       f"PARTITIONED BY (bucket) CLUSTERED BY (`{self.key}`) INTO {self.buckets} BUCKETS LOCATION '{self.path}/rows'")
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def is_new(self) -> bool:
+        """Whether no row has been stored yet."""
+        return self._read("rows") is None
+
     def rows(self) -> DataFrame:
         """The stored rows."""
         return self.spark.read.parquet(f"{self.path}/rows").drop("bucket")
@@ -55,27 +78,37 @@ class KeyedStore:
         """
         decided = self._read("decided")
         if decided is None or decided.first()[0] != batch_id:
-            self._decide(batch).write.mode("overwrite").parquet(f"{self.path}/merged")
+            self._write_decision(batch)
             self.spark.range(batch_id, batch_id + 1).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/decided")
         merged = self.spark.read.parquet(f"{self.path}/merged")
-        (merged.filter("newest").drop("held", "newest", "previous").repartition("bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{self.path}/rows"))
+        kept = [c for c in merged.columns if c not in ("held", "newest", "previous", "bucket")]
+        newest = merged.filter("newest").select(*kept, "bucket")
+        with self._table(newest.schema) as table:
+            newest.write.insertInto(table, overwrite=True)  # the buckets in it
         return merged.filter("not held").drop("held", "newest", "bucket")
 
-    def _decide(self, batch: DataFrame) -> DataFrame:
-        """All rows of the touched buckets and the batch's new versions, in flagged order."""
-        columns = batch.columns
-        batch = batch.withColumn("bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")).withColumn("held", F.lit(False))
+    def _write_decision(self, batch: DataFrame) -> None:
+        """Write all rows of the touched buckets and the batch's new versions, in flagged order."""
+        bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))  # as Spark numbers the buckets of a table
+        new = batch.withColumn("bucket", bucket).withColumn("held", F.lit(False)).repartition(self.buckets, self.key)
         stored = self._read("rows")
-        if stored is not None:
-            touched = [row.bucket for row in batch.select("bucket").distinct().collect()]
-            stored = stored.filter(F.col("bucket").isin(touched)).withColumn("held", F.lit(True))
-            batch = batch.unionByName(stored, allowMissingColumns=True)
+        if stored is None:
+            self._decide(new, batch.columns).write.mode("overwrite").parquet(f"{self.path}/merged")
+            return
+        touched = [row.bucket for row in batch.select(bucket.alias("bucket")).distinct().collect()]
+        with self._table(stored.schema) as table:
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            held = self.spark.table(table).filter(F.col("bucket").isin(touched)).withColumn("held", F.lit(True))
+            (self._decide(new.unionByName(held, allowMissingColumns=True), batch.columns)
+             .write.mode("overwrite").parquet(f"{self.path}/merged"))
+
+    def _decide(self, rows: DataFrame, columns: list[str]) -> DataFrame:
+        """Stored and new rows without those that change nothing, flagged and with what they replace."""
         of_key, version = Window.partitionBy(self.key), F.col(self.version)
         in_order = of_key.orderBy(self.version, F.desc("held"))
         later = F.coalesce(version > F.lag(self.version).over(in_order), F.lit(True))
         held_at = F.max(F.when(F.col("held"), version)).over(of_key)
-        applied = (batch.withColumn("applies", F.col("held") | (later & F.coalesce(version > held_at, F.lit(True))))
+        applied = (rows.withColumn("applies", F.col("held") | (later & F.coalesce(version > held_at, F.lit(True))))
                    .filter("applies").drop("applies"))
         return (applied.withColumn("previous", F.lag(F.struct(*columns)).over(in_order))
                 .withColumn("newest", F.lead(F.lit(True)).over(in_order).isNull()))

@@ -31,3 +31,12 @@ def test_merges_keep_the_newest_rows_and_untouched_files(spark):
     assert changes(store.merge(batch, 2)) == [(5, 2, 1), (5, 3, 2), (500, 1, None)]
     assert changes(store.merge(batch, 3)) == []
     assert {r.k: r.x for r in store.rows().collect()} == {k: "a" for k in range(100)} | {5: "c", 500: "new"}
+
+
+def test_stored_files_name_their_bucket(spark):
+    """Spark then reads a bucket in one task, and a merge shuffles none of the stored rows."""
+    store = KeyedStore(spark, new_work_dir(spark, "test-buckets"), "k", "at", buckets=4)
+    store.merge(spark.createDataFrame([(k, 1, "a") for k in range(50)] + [(None, 1, "b")], SCHEMA), 1)
+    for bucket, names in _files(store.path).items():
+        number = int(bucket.removeprefix("bucket="))
+        assert all(f"_{number:05d}." in name for name in names)

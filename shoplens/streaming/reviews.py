@@ -17,23 +17,25 @@ def start_product_ratings(stream: DataFrame, store_dir: str, checkpoint_dir: str
                           available_now: bool = True) -> StreamingQuery:
     """Per product: distinct reviews, sum and count of ratings within 1..5.
 
-    A review id seen again changes nothing (streaming de-duplication keeps the
-    ids seen in state); each micro-batch merges the products it changed into the
-    stored table.
+    Each micro-batch is merged into the stored reviews by review id, which tells the new
+    ones from those seen before. What they add is merged into the stored ratings of their
+    products. A micro-batch repeated after a restart changes nothing more.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _store(batch.sparkSession, store_dir).merge(batch.withColumn("batch", F.lit(batch_id)), batch_id)
-
-    rating = F.col("rating")
-    in_range = rating.between(1, 5)
-    per_product = (stream.dropDuplicates(["review_id"])
-                   .groupBy("product_id")
-                   .agg(F.count(F.lit(1)).alias("reviews_count"),
-                        F.sum(F.when(in_range, rating)).alias("rating_sum"),
-                        F.count(F.when(in_range, rating)).alias("rated_count")))
-    writer = (per_product.writeStream.outputMode("update")
-              .foreachBatch(merge)
-              .option("checkpointLocation", checkpoint_dir))
+        spark = batch.sparkSession
+        seen = KeyedStore(spark, f"{store_dir}/reviews", "review_id", "version")
+        new = seen.merge(batch.select("review_id", "product_id", "rating", F.lit(0).alias("version")), batch_id)
+        rating = F.when(F.col("rating").between(1, 5), F.col("rating"))
+        added = new.groupBy("product_id").agg(
+            F.count(F.lit(1)).alias("reviews_count"), F.sum(rating).alias("rating_sum"), F.count(rating).alias("rated_count"))
+        added = added.withColumn("batch", F.lit(batch_id))
+        ratings = _store(spark, store_dir)
+        rows = added if ratings.is_new() else added.unionByName(ratings.rows())
+        totals = rows.groupBy("product_id").agg(*(F.sum(c).alias(c) for c in ("reviews_count", "rating_sum", "rated_count")),
+                                                F.max("batch").alias("batch"))
+        ratings.merge(totals.filter(F.col("batch") == batch_id), batch_id)
+
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_date, month_text, months_before, strict_date
-from shoplens.functions.money import MONEY_SUM, money_sum
+from shoplens.functions.money import MONEY_SUM, cents, money_sum
 from shoplens.functions.status import canonical_status, is_cancelled
 from shoplens.operators.analyses import monthly_totals
 from shoplens.operators.prepare import customers_once, dated_current_orders, lines_once
@@ -95,13 +95,16 @@ def category_monthly_revenue(order_items: DataFrame, products: DataFrame,
                              orders: DataFrame) -> DataFrame:
     """Line revenue, distinct orders and units per stored category and order month."""
     months = dated_current_orders(orders).select("order_id", month_text("day").alias("month"))
-    lines = (lines_once(order_items, "order_id", "product_id", "quantity", "subtotal")
-             .join(months, "order_id")
-             .join(products.select("product_id", "category"), "product_id"))
-    return (lines.groupBy("category", "month")
-            .agg(money_sum("subtotal").alias("total_revenue"),
-                 F.countDistinct("order_id").alias("orders_count"),
-                 F.sum("quantity").cast("bigint").alias("units"))
+    # One row per order and category first: then orders are counted by rows.
+    of_order = (lines_once(order_items, "order_id", "product_id", "quantity", "subtotal")
+                .join(products.select("product_id", "category"), "product_id")
+                .groupBy("order_id", "category")
+                .agg(F.sum(cents("subtotal")).alias("revenue"), F.sum("quantity").alias("units")))
+    return (of_order.join(months, "order_id")
+            .groupBy("category", "month")
+            .agg(F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
+                 F.count(F.lit(1)).alias("orders_count"),
+                 F.sum("units").cast("bigint").alias("units"))
             .select("category", "month", "total_revenue", "orders_count", "units")
             .orderBy("month", F.col("category").asc_nulls_first()))
 

@@ -88,3 +88,7 @@ def test_cube_copies_no_rows_of_single_orders(spark, sf_tiny):
 
 def test_words_are_not_grouped_by_review(spark, sf_tiny):
     assert not re.search(r"Aggregate \[review_id#[^]]*word#", optimized(catalog.review_word_frequencies(spark, sf_tiny)))
+
+
+def test_monthly_category_orders_are_counted_by_rows(spark, sf_tiny):
+    assert "count(distinct" not in optimized(catalog.category_monthly_revenue(spark, sf_tiny))

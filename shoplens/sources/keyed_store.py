@@ -49,7 +49,7 @@ class KeyedStore:
         one task, and only the batch is shuffled. Dropping the name leaves the files.
         """
         name = f"keyed_store_{uuid.uuid4().hex}"
-        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic', compression 'zstd') "
                        f"PARTITIONED BY (bucket) CLUSTERED BY (`{self.key}`) INTO {self.buckets} BUCKETS LOCATION '{self.path}/rows'")
         try:
             yield name
@@ -93,14 +93,14 @@ class KeyedStore:
         new = batch.withColumn("bucket", bucket).withColumn("held", F.lit(False)).repartition(self.buckets, self.key)
         stored = self._read("rows")
         if stored is None:
-            self._decide(new, batch.columns).write.mode("overwrite").parquet(f"{self.path}/merged")
+            self._decide(new, batch.columns).write.mode("overwrite").parquet(f"{self.path}/merged", compression="zstd")
             return
         touched = [row.bucket for row in batch.select(bucket.alias("bucket")).distinct().collect()]
         with self._table(stored.schema) as table:
             self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
             held = self.spark.table(table).filter(F.col("bucket").isin(touched)).withColumn("held", F.lit(True))
             (self._decide(new.unionByName(held, allowMissingColumns=True), batch.columns)
-             .write.mode("overwrite").parquet(f"{self.path}/merged"))
+             .write.mode("overwrite").parquet(f"{self.path}/merged", compression="zstd"))
 
     def _decide(self, rows: DataFrame, columns: list[str]) -> DataFrame:
         """Stored and new rows without those that change nothing, flagged and with what they replace."""

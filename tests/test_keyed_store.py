@@ -40,3 +40,10 @@ def test_stored_files_name_their_bucket(spark):
     for bucket, names in _files(store.path).items():
         number = int(bucket.removeprefix("bucket="))
         assert all(f"_{number:05d}." in name for name in names)
+
+
+def test_merges_write_compact_files(spark):
+    """A merge rewrites whole buckets, so their size decides how much it writes."""
+    store = KeyedStore(spark, new_work_dir(spark, "test-compact"), "k", "at", buckets=2)
+    store.merge(spark.createDataFrame([(k, 1, "a") for k in range(20)], SCHEMA), 1)
+    assert all(name.endswith((".zstd.parquet", ".crc")) for names in _files(store.path).values() for name in names)

@@ -6,10 +6,12 @@ buckets it touches; the files of all others stay as they are.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,15 +25,18 @@ from shoplens.session import MISSING
 class KeyedStore:
     """The newest row per ``key`` by ``version``, under ``path``.
 
-    ``buckets`` fixes how finely a batch can touch the store; at the scale of terabytes a
-    bucket should hold a few hundred megabytes. It must stay the same for one store.
+    ``buckets`` fixes how finely a batch can touch the store, and how many rows one task
+    sorts in a merge. By default the first batch decides: one bucket per ``FIRST_ROWS`` of its
+    rows, 16 at least. A store keeps the number it began with.
     """
 
+    FIRST_ROWS: ClassVar[int] = 50_000
+
     spark: SparkSession
     path: str
     key: str
     version: str
-    buckets: int = 16
+    buckets: int | None = None
 
     def _read(self, name: str) -> DataFrame | None:
         try:
@@ -56,6 +61,15 @@ class KeyedStore:
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
+    def _fix_buckets(self, batch: DataFrame) -> None:
+        """Take the number of buckets that the store began with, or write down that of a new one."""
+        begun = self._read("buckets")
+        if begun is not None:
+            self.buckets = begun.first()[0]
+            return
+        self.buckets = self.buckets or max(16, math.ceil(batch.count() / self.FIRST_ROWS))
+        self.spark.range(self.buckets, self.buckets + 1).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/buckets")
+
     def is_new(self) -> bool:
         """Whether no row has been stored yet."""
         return self._read("rows") is None
@@ -76,6 +90,7 @@ class KeyedStore:
         that was cut short can therefore be repeated under the same ``batch_id``, and
         returns the same changes.
         """
+        self._fix_buckets(batch)
         decided = self._read("decided")
         if decided is None or decided.first()[0] != batch_id:
             self._write_decision(batch)

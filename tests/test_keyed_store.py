@@ -47,3 +47,14 @@ def test_merges_write_compact_files(spark):
     store = KeyedStore(spark, new_work_dir(spark, "test-compact"), "k", "at", buckets=2)
     store.merge(spark.createDataFrame([(k, 1, "a") for k in range(20)], SCHEMA), 1)
     assert all(name.endswith((".zstd.parquet", ".crc")) for names in _files(store.path).values() for name in names)
+
+
+def test_large_stores_have_more_buckets_and_keep_their_number(spark, monkeypatch):
+    """Rows per bucket, which one task sorts, then do not grow with the table."""
+    monkeypatch.setattr(KeyedStore, "FIRST_ROWS", 5)
+    path = new_work_dir(spark, "test-many-buckets")
+    KeyedStore(spark, path, "k", "at").merge(spark.createDataFrame([(k, 1, "a") for k in range(100)], SCHEMA), 1)
+    later = KeyedStore(spark, path, "k", "at")
+    assert later.merge(spark.createDataFrame([(k, 2, "b") for k in range(400)], SCHEMA), 2).count() == 400
+    assert later.buckets == 20 and set(_files(path)) == {f"bucket={b}" for b in range(20)}
+    assert sorted(r.k for r in later.rows().filter("x = 'b'").collect()) == list(range(400))

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from shoplens.operators.profile import profile_table
-from shoplens.plans import catalog
+from shoplens.plans import catalog, load
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "FlatMapCoGroupsInPandas", "AggregateInPandas", "WindowInPandas", "PythonUDF")
@@ -92,3 +92,12 @@ def test_words_are_not_grouped_by_review(spark, sf_tiny):
 
 def test_monthly_category_orders_are_counted_by_rows(spark, sf_tiny):
     assert "count(distinct" not in optimized(catalog.category_monthly_revenue(spark, sf_tiny))
+
+
+def test_repeated_keys_are_sought_in_tasks_of_bounded_size(spark, monkeypatch):
+    """Keys are shuffled once, to more tasks in larger batches, and grouped only then."""
+    monkeypatch.setattr(load, "ROWS_PER_TASK", 10)
+    batch = spark.range(95).unionAll(spark.range(5))
+    taken = load._taken_values(batch, None, "id")
+    assert physical(taken).count("Exchange ") == 1 and ", 10), REPARTITION_BY_NUM" in physical(taken)
+    assert sorted(row.id for row in taken.collect()) == [0, 1, 2, 3, 4]

@@ -8,6 +8,7 @@ import pytest
 
 from shoplens.operators.profile import profile_table
 from shoplens.plans import catalog, load
+from tests import fixture
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "FlatMapCoGroupsInPandas", "AggregateInPandas", "WindowInPandas", "PythonUDF")
@@ -101,3 +102,16 @@ def test_repeated_keys_are_sought_in_tasks_of_bounded_size(spark, monkeypatch):
     taken = load._taken_values(batch, None, "id")
     assert physical(taken).count("Exchange ") == 1 and ", 10), REPARTITION_BY_NUM" in physical(taken)
     assert sorted(row.id for row in taken.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_quarantine_groups_orders_and_emails_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(load, "ROWS_PER_TASK", 1)
+    tables, grouped = fixture.tables(spark, fixture.rows()), []
+    pick = load.current_orders
+    monkeypatch.setattr(load, "current_orders", lambda orders, *columns: grouped.append(pick(orders, *columns)) or grouped[-1])
+    load.quarantine_bad_rows(spark, tables)
+    judged = load._first_failure("customers", tables.customers, {})
+    for rows, column, n in ((grouped[0], "order_id", tables.orders.count()), (judged, "email", tables.customers.count())):
+        plan = physical(rows)
+        assert re.search(rf"hashpartitioning\({column}#\d+L?, {n}\), REPARTITION_BY_NUM", plan)
+        assert "ENSURE_REQUIREMENTS" not in plan.replace("BroadcastExchange", "")
